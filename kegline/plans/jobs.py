@@ -209,12 +209,12 @@ def refresh_dimensions_job(spark: SparkSession, records: DataFrame, dim_root: st
     stored = read_dimensions(spark, dim_root)
     tables = refresh_dimensions(records, stored, normalizer)
     # Materialize before replacing, since the new tables are computed from the stored ones.
-    tables = {d: _materialize(t) for d, t in tables.items()}
+    tables = {d: materialize(t) for d, t in tables.items()}
     counts = write_dimensions(tables, dim_root)
     return JobReport(rows={f"dim_{d}": n for d, n in counts.items()})
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage through the session's reliable checkpoint directory."""
     from kegline.session import ensure_checkpoint_dir
 
@@ -275,7 +275,7 @@ def deduplicate_batch_job(spark: SparkSession, silver_root: str, batch: str) ->
         return report
     require_columns(stored, ["batch", *IDENTITY], f"deduplication of batch {batch}")
     stored = stored.withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("country", "state")})
-    deduped = _materialize(keep_most_complete(stored))
+    deduped = materialize(keep_most_complete(stored))
     before = stored.count()
     after = deduped.count()
     report.rows.update({"rows_before": before, "rows_after": after, "rows_removed": before - after})
@@ -300,7 +300,7 @@ def build_gold_job(spark: SparkSession, silver_root: str, gold_root: str, batch:
         return report
     require_columns(silver, GOLD_KEYS, f"gold build of batch {batch}")
     silver = silver.withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("country", "state")})
-    counts = _materialize(gold_counts(silver.withColumn("batch", F.lit(batch))))
+    counts = materialize(gold_counts(silver.withColumn("batch", F.lit(batch))))
     agg = counts.agg(F.count(F.lit(1)).alias("g"), F.sum("count").alias("r")).first()
     report.rows.update({"groups": int(agg["g"]), "rows": int(agg["r"] or 0)})
     report.written = write_gold(counts, gold_root)
@@ -323,11 +323,11 @@ def raw_to_gold_job(spark: SparkSession, raw: DataFrame, lake_root: str) -> JobR
         report.warnings.append("no raw rows: nothing written")
         return report
     stored = read_dimensions(spark, f"{root}/dim")
-    tables = {d: _materialize(t) for d, t in refresh_dimensions(raw, stored).items()}
+    tables = {d: materialize(t) for d, t in refresh_dimensions(raw, stored).items()}
     report.rows.update({f"dim_{d}": n for d, n in write_dimensions(tables, f"{root}/dim").items()})
     dims = read_dimensions(spark, f"{root}/dim")
-    fact = _materialize(build_silver(raw, dims))
-    deduped = _materialize(deduplicate(fact))
+    fact = materialize(build_silver(raw, dims))
+    deduped = materialize(deduplicate(fact))
     rows_in = raw.count()
     kept_rows = fact.count()
     kept = deduped.count()
