@@ -16,7 +16,8 @@ Python's ``unicodedata``, and applied with built-in expressions:
 * the few hundred characters that expand to several characters containing a
   letter or digit (``ﬁ``, ``½``, ``№``) are looked up per character with
   ``transform`` over ``split(s, '')`` in a constant map, only for strings that
-  contain one;
+  contain one (found by comparing lengths before and after deleting those
+  characters with ``translate``, a hash lookup per character);
 * everything else is already outside ``[a-z0-9]`` and becomes ``_``.
 
 Leading and trailing white space needs no separate strip: it turns into a run
@@ -33,7 +34,6 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ALNUM = re.compile(r"[a-z0-9]")
 _NON_ALNUM_RUN = re.compile(r"[^a-z0-9]+")
 
 
@@ -85,10 +85,6 @@ def slug_tables() -> tuple[str, str, dict[str, str]]:
     return "".join(singles_from) + "".join(vanishing), "".join(singles_to), expansions
 
 
-def _char_class(chars) -> str:
-    return "[" + "".join(re.escape(c) for c in chars) + "]"
-
-
 def slug(col: Column | str) -> Column:
     """Slug of a string column; NULL stays NULL. Non-string input is cast to text."""
     source, target, expansions = slug_tables()
@@ -99,7 +95,8 @@ def slug(col: Column | str) -> Column:
     expanded = F.array_join(
         F.transform(F.split(text, ""), lambda c: F.coalesce(lookup[c], c)), ""
     )
-    text = F.when(text.rlike(_char_class(keys)), expanded).otherwise(text)
+    has_expansion = F.length(F.translate(text, "".join(keys), "")) != F.length(text)
+    text = F.when(has_expansion, expanded).otherwise(text)
     text = F.translate(text, source, target)
     text = F.regexp_replace(text, "[^a-z0-9]+", "_")
     return F.btrim(text, F.lit("_"))
