@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kegline.functions.dates import CONTEXT_CANDIDATES, batch_day as batch_day_col
 from kegline.functions.text import strip_lower_underscore
-from kegline.operators import aggregates, approx, clusters, dimensions, history, quality, reports
+from kegline.operators import aggregates, approx, clusters, dimensions, history, imputation, quality, reports
 from kegline.operators.dedup import identity_counts
 from kegline.plans import jobs
 from kegline.session import read_table
@@ -270,6 +270,11 @@ def duplicate_clusters(spark: SparkSession, tables: str) -> DataFrame:
     return clusters.duplicate_clusters(_raw(spark, tables))
 
 
+def brewery_type_imputation(spark: SparkSession, tables: str) -> DataFrame:
+    """Predicted brewery type for raw records that lack one."""
+    return imputation.brewery_type_imputation(_raw(spark, tables))
+
+
 # --- API responses ---------------------------------------------------------
 
 
