@@ -23,7 +23,7 @@ def test_held_out_accuracy(spark, data_root):
     accuracy = pred.select(F.avg((F.col("predicted_type") == F.col("truth")).cast("double"))).first()[0]
     majority = truth.groupBy("truth").count().agg(F.max("count")).first()[0] / truth.count()
     assert accuracy >= 0.9 and accuracy > majority
-    assert pred.count() == test.count()
+    assert imputation.impute_types(train, test).count() == test.count()
 
 
 def test_name_model_learns_name_words(spark):
