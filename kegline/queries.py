@@ -16,13 +16,13 @@ from kegline.functions.text import strip_lower_underscore
 from kegline.operators import aggregates, approx, clusters, dimensions, history, imputation, quality, reports
 from kegline.operators.dedup import identity_counts
 from kegline.plans import jobs
-from kegline.session import read_table
+from kegline.session import read_table, spread
 from kegline.sources import api, lake
 from kegline.spec import DIMENSIONS, norm_column
 
 
 def _raw(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "raw_breweries")
+    return spread(read_table(spark, tables, "raw_breweries"))
 
 
 def _silver(spark: SparkSession, tables: str) -> DataFrame:
