@@ -161,9 +161,10 @@ def late_landing_report(raw: DataFrame, hours: float = 24.0) -> DataFrame:
         F.min("landed_at").alias("first_landed_at"),
         F.count(F.lit(1)).alias("rows"),
     )
-    start = F.to_timestamp(F.col("run_day"), "yyyy-MM-dd").cast("timestamp_ntz")
+    # Wall-clock arithmetic on TIMESTAMP_NTZ: independent of the session time zone.
+    start = F.to_timestamp_ntz(F.col("run_day"), F.lit("yyyy-MM-dd"))
     landed = F.col("first_landed_at").cast("timestamp_ntz")
-    late = (F.unix_micros(landed.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))) / 3.6e9
+    late = F.timestamp_diff("MICROSECOND", start, landed) / 3.6e9
     return files.select(
         "run_day",
         "page",
