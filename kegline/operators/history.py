@@ -166,3 +166,34 @@ SELECT id, min(run_day) AS first_run_day, max(run_day) AS last_run_day, CAST(cou
        CAST(count(*) FILTER (WHERE step > 1) AS BIGINT) AS gaps
 FROM g GROUP BY id
 """
+
+SNAPSHOT_DIFF_SQL = """
+WITH d AS (SELECT run_day, lag(run_day) OVER (ORDER BY run_day) AS prev FROM (SELECT DISTINCT run_day FROM raw_breweries)),
+c AS (SELECT run_day, id, list_sort(list(DISTINCT [name, brewery_type, address_1, address_2, address_3, city,
+                                                   state_province, postal_code, country, longitude, latitude, phone,
+                                                   website_url, state, street]::VARCHAR)) AS content
+      FROM raw_breweries GROUP BY run_day, id),
+cur AS (SELECT c.*, d.prev FROM c JOIN d USING (run_day) WHERE d.prev IS NOT NULL),
+prv AS (SELECT d.run_day, c.id, c.content FROM c JOIN d ON c.run_day = d.prev)
+SELECT coalesce(cur.run_day, prv.run_day) AS run_day, coalesce(cur.id, prv.id) AS id,
+       CASE WHEN prv.id IS NULL THEN 'added' WHEN cur.id IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM cur FULL OUTER JOIN prv ON cur.run_day = prv.run_day AND cur.id = prv.id
+WHERE prv.id IS NULL OR cur.id IS NULL OR cur.content <> prv.content
+"""
+
+SCD2_SQL = """
+WITH d AS (SELECT run_day, row_number() OVER (ORDER BY run_day) AS ix FROM (SELECT DISTINCT run_day FROM raw_breweries)),
+f AS (SELECT run_day, id, arg_min({'name': name, 'brewery_type': brewery_type, 'address_1': address_1, 'city': city,
+                                   'state': state, 'country': country, 'postal_code': postal_code, 'phone': phone,
+                                   'website_url': website_url}, (page, pos)) AS st
+      FROM raw_breweries GROUP BY run_day, id),
+g AS (SELECT f.*, d.ix, lag(d.ix) OVER w AS pix, lag(st) OVER w AS pst FROM f JOIN d USING (run_day)
+      WINDOW w AS (PARTITION BY id ORDER BY d.ix)),
+v AS (SELECT *, sum(CASE WHEN pix IS NULL OR pix <> ix - 1 OR pst IS DISTINCT FROM st THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY id ORDER BY ix) AS version FROM g),
+agg AS (SELECT id, version, min(run_day) AS valid_from, max(ix) AS last_ix, any_value(st) AS st FROM v GROUP BY id, version)
+SELECT a.id, a.valid_from, d.run_day AS valid_to, d.run_day IS NULL AS is_current,
+       a.st.name, a.st.brewery_type, a.st.address_1, a.st.city, a.st.state, a.st.country, a.st.postal_code,
+       a.st.phone, a.st.website_url
+FROM agg a LEFT JOIN d ON d.ix = a.last_ix + 1
+"""

@@ -236,3 +236,30 @@ def null_rate_sql(fields=API_FIELDS) -> str:
 
 
 NULL_RATE_SQL = null_rate_sql()
+
+# The following use ``slug(x)``, the slug of :mod:`kegline.functions.slug`, which
+# tests register in DuckDB from its Python definition.
+
+_PARSES = """(regexp_full_match({c}, '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*')
+      OR regexp_full_match(lower({c}), '\\s*[+-]?(inf|infinity)\\s*'))"""
+
+COORDINATE_QUALITY_SQL = """
+WITH r AS (
+  SELECT run_day, slug(country) AS country, latitude AS la, longitude AS lo FROM raw_breweries),
+s AS (
+  SELECT run_day, country,
+         CASE WHEN la IS NULL OR lo IS NULL OR regexp_full_match(la, '\\s*') OR regexp_full_match(lo, '\\s*') THEN 'missing'
+              WHEN NOT """ + _PARSES.format(c="la") + """ OR NOT """ + _PARSES.format(c="lo") + """ THEN 'unparsable'
+              WHEN isinf(CAST(trim(la) AS DOUBLE)) OR isinf(CAST(trim(lo) AS DOUBLE)) THEN 'non_finite'
+              WHEN abs(CAST(trim(la) AS DOUBLE)) > 90 OR abs(CAST(trim(lo) AS DOUBLE)) > 180 THEN 'out_of_range'
+              ELSE 'valid' END AS status
+  FROM r)
+SELECT run_day, country, status, CAST(count(*) AS BIGINT) AS rows FROM s GROUP BY ALL
+"""
+
+POSTAL_CODE_PROFILE_SQL = """
+SELECT slug(country) AS country,
+       regexp_replace(regexp_replace(regexp_replace(postal_code, '^\\s+|\\s+$', '', 'g'), '[0-9]', '9', 'g'), '[A-Za-z]', 'A', 'g') AS shape,
+       CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT id) AS BIGINT) AS ids
+FROM raw_breweries WHERE postal_code IS NOT NULL GROUP BY ALL
+"""

@@ -165,3 +165,63 @@ GROUP BY run_day, id, name, brewery_type, address_1, address_2, address_3, city,
          country, longitude, latitude, phone, website_url, state, street
 HAVING count(*) >= 2
 """
+
+# The following use ``slug(x)``, the slug of :mod:`kegline.functions.slug`, which
+# tests register in DuckDB from its Python definition.
+
+SLUGIFY_SQL = """
+WITH v AS (
+  SELECT name AS value FROM raw_breweries UNION SELECT brewery_type FROM raw_breweries
+  UNION SELECT city FROM raw_breweries UNION SELECT state FROM raw_breweries
+  UNION SELECT country FROM raw_breweries UNION SELECT state_province FROM raw_breweries)
+SELECT value, slug(value) AS slug FROM v WHERE value IS NOT NULL
+"""
+
+SLUG_COLLISION_SQL = """
+WITH v AS (
+  SELECT 'country' AS dimension, country AS value FROM raw_breweries WHERE country IS NOT NULL
+  UNION ALL SELECT 'state', state FROM raw_breweries WHERE state IS NOT NULL
+  UNION ALL SELECT 'city', city FROM raw_breweries WHERE city IS NOT NULL
+  UNION ALL SELECT 'brewery_type', brewery_type FROM raw_breweries WHERE brewery_type IS NOT NULL),
+s AS (SELECT dimension, value, count(*) AS n FROM v GROUP BY ALL)
+SELECT dimension, slug(value) AS slug, CAST(count(*) AS BIGINT) AS spellings,
+       list_sort(list(value)) AS values, CAST(sum(n) AS BIGINT) AS rows
+FROM s GROUP BY dimension, slug(value) HAVING count(*) >= 2
+"""
+
+EMPTY_SLUG_SQL = """
+WITH v AS (
+  SELECT 'name' AS field, name AS value, id FROM raw_breweries
+  UNION ALL SELECT 'country', country, id FROM raw_breweries
+  UNION ALL SELECT 'state', state, id FROM raw_breweries
+  UNION ALL SELECT 'city', city, id FROM raw_breweries
+  UNION ALL SELECT 'brewery_type', brewery_type, id FROM raw_breweries)
+SELECT field, value, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT id) AS BIGINT) AS ids
+FROM v WHERE value IS NOT NULL AND slug(value) = '' GROUP BY field, value
+"""
+
+MULTI_ID_SQL = """
+WITH k AS (
+  SELECT DISTINCT run_day, name, slug(country) AS country, slug(state) AS state, slug(city) AS city,
+         slug(brewery_type) AS brewery_type, id
+  FROM raw_breweries
+  WHERE name IS NOT NULL AND country IS NOT NULL AND state IS NOT NULL AND city IS NOT NULL AND brewery_type IS NOT NULL)
+SELECT run_day, name, country, state, city, brewery_type, CAST(count(*) AS BIGINT) AS ids, list_sort(list(id)) AS id_list
+FROM k GROUP BY ALL HAVING count(*) >= 2
+"""
+
+ID_CONFLICTS_SQL = """
+WITH k AS (SELECT run_day, id, {'n': name, 'c': slug(country), 's': slug(state), 'ci': slug(city),
+                                't': slug(brewery_type)} AS identity
+           FROM raw_breweries)
+SELECT run_day, id, CAST(count(DISTINCT identity) AS BIGINT) AS identities, CAST(count(*) AS BIGINT) AS rows
+FROM k GROUP BY run_day, id HAVING count(DISTINCT identity) >= 2
+"""
+
+CASE_VARIANTS_SQL = """
+WITH n AS (SELECT batch, name, country, state, city, brewery_type, count(*) AS rows FROM silver_breweries GROUP BY ALL)
+SELECT batch, slug(name) AS name_slug, country, state, city, brewery_type, list_sort(list(name)) AS names,
+       CAST(sum(rows) AS BIGINT) AS rows
+FROM n WHERE slug(name) <> ''
+GROUP BY batch, slug(name), country, state, city, brewery_type HAVING count(*) >= 2
+"""

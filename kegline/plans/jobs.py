@@ -339,3 +339,85 @@ def raw_to_gold_job(spark: SparkSession, raw: DataFrame, lake_root: str) -> JobR
     write_gold(counts, f"{root}/gold")
     report.rows["gold_groups"] = counts.count()
     return report
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for tests.
+# ``slug(x)`` stands for the slug defined in :mod:`kegline.functions.slug`; tests
+# register its Python definition as a DuckDB function.
+
+RAW_TO_GOLD_SQL = """
+WITH k AS (
+  SELECT DISTINCT run_day AS batch, name, slug(country) AS country, slug(state) AS state, slug(city) AS city,
+         slug(brewery_type) AS brewery_type
+  FROM raw_breweries
+  WHERE name IS NOT NULL AND country IS NOT NULL AND state IS NOT NULL AND city IS NOT NULL AND brewery_type IS NOT NULL)
+SELECT batch, country, state, city, brewery_type, CAST(count(*) AS BIGINT) AS count FROM k GROUP BY ALL
+"""
+
+ROW_ACCOUNTING_SQL = """
+WITH r AS (SELECT run_day, name, slug(country) AS c, slug(state) AS s, slug(city) AS ci, slug(brewery_type) AS t,
+                  (name IS NULL OR country IS NULL OR state IS NULL OR city IS NULL OR brewery_type IS NULL) AS bad
+           FROM raw_breweries),
+d AS (SELECT run_day, count(*) AS rows_in, count(*) FILTER (WHERE bad) AS dropped FROM r GROUP BY run_day),
+i AS (SELECT run_day, count(DISTINCT (name, c, s, ci, t)) AS kept, count(DISTINCT (c, s, ci, t)) AS groups
+      FROM r WHERE NOT bad GROUP BY run_day)
+SELECT d.run_day, CAST(rows_in AS BIGINT), CAST(dropped AS BIGINT), CAST(rows_in - dropped AS BIGINT),
+       CAST(rows_in - dropped - coalesce(kept, 0) AS BIGINT), CAST(coalesce(kept, 0) AS BIGINT), CAST(coalesce(groups, 0) AS BIGINT)
+FROM d LEFT JOIN i USING (run_day)
+"""
+
+BUILD_SILVER_SQL = """
+WITH j AS (
+  SELECT r.*, dc.country_norm, ds.state_norm, dci.city_norm, dt.brewery_type_norm
+  FROM raw_breweries r
+  LEFT JOIN dim_country dc ON r.country = dc.country
+  LEFT JOIN dim_state ds ON r.state = ds.state
+  LEFT JOIN dim_city dci ON r.city = dci.city
+  LEFT JOIN dim_brewery_type dt ON r.brewery_type = dt.brewery_type)
+SELECT id, name, address_1, address_2, address_3, state_province, postal_code,
+       CASE WHEN regexp_full_match(longitude, '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*')
+              OR regexp_full_match(lower(longitude), '\\s*[+-]?(inf|infinity)\\s*')
+            THEN CAST(trim(longitude) AS DOUBLE) END AS longitude,
+       CASE WHEN regexp_full_match(latitude, '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*')
+              OR regexp_full_match(lower(latitude), '\\s*[+-]?(inf|infinity)\\s*')
+            THEN CAST(trim(latitude) AS DOUBLE) END AS latitude,
+       phone, website_url, street, country_norm AS country, state_norm AS state, city_norm AS city,
+       brewery_type_norm AS brewery_type, run_day AS batch, CAST(10 * ((page - 1) // 10) AS INTEGER) AS part
+FROM j
+WHERE name IS NOT NULL AND country_norm IS NOT NULL AND state_norm IS NOT NULL AND city_norm IS NOT NULL
+  AND brewery_type_norm IS NOT NULL
+"""
+
+INCOMPLETE_RECORDS_SQL = """
+WITH j AS (
+  SELECT r.run_day, r.page, r.pos, r.id, r.name, r.country, r.state, r.city, r.brewery_type,
+         dc.country_norm, ds.state_norm, dci.city_norm, dt.brewery_type_norm
+  FROM raw_breweries r
+  LEFT JOIN dim_country dc ON r.country = dc.country
+  LEFT JOIN dim_state ds ON r.state = ds.state
+  LEFT JOIN dim_city dci ON r.city = dci.city
+  LEFT JOIN dim_brewery_type dt ON r.brewery_type = dt.brewery_type),
+m AS (
+  SELECT *, list_filter([CASE WHEN name IS NULL THEN 'name' END, CASE WHEN country_norm IS NULL THEN 'country' END,
+                         CASE WHEN state_norm IS NULL THEN 'state' END, CASE WHEN city_norm IS NULL THEN 'city' END,
+                         CASE WHEN brewery_type_norm IS NULL THEN 'brewery_type' END], lambda x: x IS NOT NULL) AS missing
+  FROM j)
+SELECT run_day, page, pos, id, name, country, state, city, brewery_type, missing FROM m WHERE len(missing) > 0
+"""
+
+REFRESH_DIMENSIONS_SQL = """
+WITH seen AS (
+  SELECT DISTINCT 'country' AS dimension, country AS value FROM raw_breweries WHERE country IS NOT NULL
+  UNION SELECT DISTINCT 'state', state FROM raw_breweries WHERE state IS NOT NULL
+  UNION SELECT DISTINCT 'city', city FROM raw_breweries WHERE city IS NOT NULL
+  UNION SELECT DISTINCT 'brewery_type', brewery_type FROM raw_breweries WHERE brewery_type IS NOT NULL),
+stored AS (
+  SELECT 'country' AS dimension, country AS value, country_norm AS value_norm FROM dim_country
+  UNION ALL SELECT 'state', state, state_norm FROM dim_state
+  UNION ALL SELECT 'city', city, city_norm FROM dim_city
+  UNION ALL SELECT 'brewery_type', brewery_type, brewery_type_norm FROM dim_brewery_type)
+SELECT dimension, value, slug(value) AS value_norm FROM seen
+UNION ALL
+SELECT s.dimension, s.value, s.value_norm FROM stored s
+WHERE NOT EXISTS (SELECT 1 FROM seen n WHERE n.dimension = s.dimension AND n.value = s.value)
+"""
