@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kegline.functions.dates import CONTEXT_CANDIDATES, batch_day as batch_day_col
 from kegline.functions.text import strip_lower_underscore
-from kegline.operators import aggregates, approx, clusters, dimensions, history, imputation, quality, reports
+from kegline.operators import aggregates, approx, clusters, dimensions, history, imputation, matching, quality, reports
 from kegline.operators.dedup import identity_counts
 from kegline.plans import jobs
 from kegline.session import read_table, spread
@@ -275,6 +275,11 @@ def brewery_type_imputation(spark: SparkSession, tables: str) -> DataFrame:
     return imputation.brewery_type_imputation(_raw(spark, tables))
 
 
+def duplicate_match_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Candidate pairs of ids scored by a learned same-brewery matcher."""
+    return matching.duplicate_match_model(_raw(spark, tables))
+
+
 # --- API responses ---------------------------------------------------------
 
 
