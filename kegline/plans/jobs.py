@@ -311,9 +311,13 @@ def raw_to_gold_job(spark: SparkSession, raw: DataFrame, lake_root: str) -> JobR
     """The flagship job: refresh lookups, write deduplicated silver and gold.
 
     ``raw`` holds landed raw records with ``run_day`` and ``page``. The lookup
-    tables under ``lake_root/dim`` are refreshed first, silver is built against
-    them and deduplicated before its only write, and gold is counted from the
-    deduplicated silver. Returns rows dropped and duplicates removed.
+    tables under ``lake_root/dim`` are refreshed first. Every key value of
+    ``raw`` is then mapped to its slug by the refreshed tables, so silver is
+    built with the slug directly instead of reading the tables back and
+    joining. Silver is deduplicated before its only write, and gold is counted
+    from the deduplicated silver. Each batch present in ``raw`` is replaced
+    whole; other batches are untouched. Returns rows dropped and duplicates
+    removed.
     """
     from kegline.sources.lake import read_dimensions, write_dimensions, write_gold, write_silver
 
@@ -325,8 +329,7 @@ def raw_to_gold_job(spark: SparkSession, raw: DataFrame, lake_root: str) -> JobR
     stored = read_dimensions(spark, f"{root}/dim")
     tables = {d: materialize(t) for d, t in refresh_dimensions(raw, stored).items()}
     report.rows.update({f"dim_{d}": n for d, n in write_dimensions(tables, f"{root}/dim").items()})
-    dims = read_dimensions(spark, f"{root}/dim")
-    fact = materialize(build_silver(raw, dims))
+    fact = materialize(build_silver_with_slugs(raw))
     deduped = materialize(deduplicate(fact))
     rows_in = raw.count()
     kept_rows = fact.count()
@@ -335,7 +338,7 @@ def raw_to_gold_job(spark: SparkSession, raw: DataFrame, lake_root: str) -> JobR
         {"rows_in": rows_in, "dropped_incomplete": rows_in - kept_rows, "duplicates_removed": kept_rows - kept, "rows_kept": kept}
     )
     report.written = write_silver(deduped, f"{root}/silver")
-    counts = gold_counts(deduped)
+    counts = materialize(gold_counts(deduped))
     write_gold(counts, f"{root}/gold")
     report.rows["gold_groups"] = counts.count()
     return report
