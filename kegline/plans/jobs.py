@@ -29,7 +29,6 @@ from kegline.operators.quality import (
     conform_schema,
     drop_incomplete,
     is_incomplete_raw,
-    missing_identity_fields,
     require_columns,
     require_rows,
 )

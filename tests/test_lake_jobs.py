@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from kegline.operators.quality import ContractError
 from kegline.plans import jobs
-from kegline.sources import api, lake
-from kegline.spec import API_FIELDS, SILVER_COLUMNS
+from kegline.sources import lake
+from kegline.spec import SILVER_COLUMNS
 
 
 def _silver(spark, rows):
