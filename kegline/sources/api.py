@@ -31,6 +31,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from kegline.session import ship_package
 from kegline.spec import API_FIELDS, PER_PAGE
 
 API_BASE = "https://api.brewery-directory.example/v1/breweries"
@@ -166,6 +167,7 @@ def unescaped_json(body: pd.Series) -> pd.Series:
 
 def run_totals(api_meta: DataFrame) -> DataFrame:
     """``run_id, requested_at, valid, total`` per metadata response."""
+    ship_package(api_meta.sparkSession)
     parsed = api_meta.select("run_id", "requested_at", metadata_total("body").alias("m"))
     return parsed.select("run_id", "requested_at", F.col("m.valid").alias("valid"), F.col("m.total").alias("total"))
 
@@ -205,6 +207,7 @@ def attempt_outcomes(api_pages: DataFrame) -> DataFrame:
     ok: status 200 and a JSON-array body. Failures: ``http`` (other status),
     ``network`` (no response), ``invalid_json`` (200 without an array body).
     """
+    ship_package(api_pages.sparkSession)
     status = F.col("http_status")
     is_array = F.when(status == 200, is_json_array("body")).otherwise(F.lit(False))
     with_flag = api_pages.withColumn("ok", is_array)
@@ -270,6 +273,7 @@ def landed_pages(api_meta: DataFrame, api_pages: DataFrame, per_page: int = PER_
     page, the latest ``fetched_at`` wins. Returns ``run_day, page, run_id,
     fetch_id, fetched_at, body``.
     """
+    ship_package(api_pages.sparkSession)
     totals = run_totals(api_meta).where("valid").select(
         "run_id", planned_pages_count(F.col("total"), per_page).alias("planned")
     )
@@ -303,6 +307,7 @@ def landed_pages(api_meta: DataFrame, api_pages: DataFrame, per_page: int = PER_
 
 def explode_records(pages: DataFrame, keep: list[str]) -> DataFrame:
     """One row per element of each page body: ``keep`` columns, ``pos`` and the record."""
+    ship_package(pages.sparkSession)
     parsed = pages.select(*keep, page_records("body").alias("records"))
     return parsed.select(*keep, F.posexplode("records").alias("pos", "r"))
 
@@ -315,6 +320,7 @@ def landed_records(api_meta: DataFrame, api_pages: DataFrame, per_page: int = PE
 
 def raw_json_scan(api_pages: DataFrame) -> DataFrame:
     """Rows of every status-200 JSON-array body, fields as text, extra keys listed."""
+    ship_package(api_pages.sparkSession)
     ok = api_pages.where(F.col("http_status") == 200).select("fetch_id", "body")
     rows = explode_records(ok, ["fetch_id"])
     return rows.select(
@@ -327,6 +333,7 @@ def raw_json_scan(api_pages: DataFrame) -> DataFrame:
 
 def quarantined_bodies(api_pages: DataFrame) -> DataFrame:
     """Status-200 bodies that are not JSON arrays, with at most 200 characters shown."""
+    ship_package(api_pages.sparkSession)
     return (
         api_pages.where((F.col("http_status") == 200) & ~is_json_array("body"))
         .select("fetch_id", "run_id", "page", "url", F.substring("body", 1, 200).alias("body_head"))
@@ -335,6 +342,7 @@ def quarantined_bodies(api_pages: DataFrame) -> DataFrame:
 
 def run_completeness(api_meta: DataFrame, api_pages: DataFrame, per_page: int = PER_PAGE) -> DataFrame:
     """Planned, landed and missing pages and records received per run."""
+    ship_package(api_pages.sparkSession)
     totals = run_totals(api_meta).withColumn(
         "planned", F.when(F.col("valid"), planned_pages_count(F.col("total"), per_page))
     )
@@ -372,6 +380,7 @@ def schema_drift_report(api_pages: DataFrame, expected: tuple[str, ...] = API_FI
     Reports unexpected keys present somewhere and expected keys absent
     somewhere, over successful bodies that are arrays of objects.
     """
+    ship_package(api_pages.sparkSession)
     ok = api_pages.where(F.col("http_status") == 200).select(
         F.date_format(F.col("fetched_at").cast("timestamp_ntz"), "yyyy-MM-dd").alias("run_day"),
         page_records("body").alias("records"),

@@ -135,6 +135,9 @@ class PagedApiSource(DataSource):
 
 def fetch_pages(spark: SparkSession, base_url: str, total: int, **options) -> DataFrame:
     """Pages of one extraction run as a DataFrame (lazy; every action fetches)."""
+    from kegline.session import ship_package
+
+    ship_package(spark)
     spark.dataSource.register(PagedApiSource)
     reader = spark.read.format("paged_api").option("base_url", base_url).option("total", str(valid_total(total)))
     for key, value in options.items():
