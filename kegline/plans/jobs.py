@@ -343,6 +343,45 @@ def raw_to_gold_job(spark: SparkSession, raw: DataFrame, lake_root: str) -> JobR
     return report
 
 
+def ingest_raw_job(spark: SparkSession, api_meta: DataFrame, api_pages: DataFrame, raw_root: str) -> JobReport:
+    """Land every valid page of the recorded runs into the raw layer.
+
+    Runs with an invalid metadata total and runs with a planned page that
+    never landed are reported as failed (with the URL and failure kind of each
+    missing page); their landed pages are still written. A rerun replaces the
+    files of the same day and page.
+    """
+    from kegline.sources import api
+    from kegline.sources.lake import write_raw_pages
+
+    report = JobReport()
+    for r in api.invalid_runs(api_meta).collect():
+        report.warnings.append(f"run {r['run_id']}: invalid metadata total")
+    plan = api.page_plan(api_meta)
+    outcome = api.resolve_pages(api_pages).select("run_id", "page", "status", "last_failure")
+    missing = plan.join(outcome, ["run_id", "page"], "left").where(F.coalesce(F.col("status"), F.lit("failed")) != "ok")
+    for r in missing.orderBy("run_id", "page").limit(200).collect():
+        report.warnings.append(f"run {r['run_id']}: page failed {r['url']} ({r['last_failure'] or 'not fetched'})")
+    files = write_raw_pages(api.landed_pages(api_meta, api_pages), raw_root).collect()
+    report.written = [r["path"] for r in files]
+    report.rows["pages"] = len(files)
+    report.rows["records"] = sum(int(r["records"]) for r in files)
+    return report
+
+
+def api_to_gold_job(spark: SparkSession, api_meta: DataFrame, api_pages: DataFrame, lake_root: str) -> JobReport:
+    """The weekly chain: land pages, then refresh lookups, write silver and gold."""
+    from kegline.sources.lake import raw_records_from_pages, read_raw_pages
+
+    root = lake_root.rstrip("/")
+    landing = ingest_raw_job(spark, api_meta, api_pages, f"{root}/raw")
+    raw = raw_records_from_pages(read_raw_pages(spark, f"{root}/raw"))
+    report = raw_to_gold_job(spark, raw, root)
+    report.warnings = landing.warnings + report.warnings
+    report.rows.update({f"landed_{k}": v for k, v in landing.rows.items()})
+    return report
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) for tests.
 # ``slug(x)`` stands for the slug defined in :mod:`kegline.functions.slug`; tests
 # register its Python definition as a DuckDB function.

@@ -149,9 +149,23 @@ def metadata_total(body: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"valid": totals.notna(), "total": totals.astype("Int64")})
 
 
+def _dump(value) -> str:
+    """JSON text of a parsed value, numbers written exactly as they were read."""
+    if isinstance(value, _Literal):
+        return str(value)
+    if isinstance(value, dict):
+        return "{" + ", ".join(json.dumps(k, ensure_ascii=False) + ": " + _dump(v) for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ", ".join(_dump(v) for v in value) + "]"
+    return json.dumps(value, ensure_ascii=False)
+
+
 def reencode_body(body: str) -> str:
-    """A JSON-array body re-serialized as UTF-8 text with non-ASCII unescaped."""
-    return json.dumps(json.loads(body), ensure_ascii=False)
+    """A JSON body re-serialized as UTF-8 text with non-ASCII characters unescaped.
+
+    Number tokens keep their original text (``-4.50`` stays ``-4.50``).
+    """
+    return _dump(_load(body))
 
 
 @pandas_udf(StringType())

@@ -126,6 +126,7 @@ def test_raw_landing_round_trip_keeps_text(spark, scratch_dir):
     path = os.path.join(raw_root, "year=2025/month=01/day=02/breweries_page_007.json")
     text = open(path, encoding="utf-8").read()
     assert "São Paulo" in text and json.loads(text) == json.loads(body)
+    assert "-4.50" in text
     lake.write_raw_pages(_pages(spark, [("2025-01-02", 7, "[]")]), raw_root).collect()
     assert json.loads(open(path, encoding="utf-8").read()) == []
     records = lake.raw_records_from_pages(lake.read_raw_pages(spark, raw_root, "2025-01-02"))
@@ -158,3 +159,18 @@ def test_flagship_job_writes_all_layers(spark, scratch_dir, data_root):
     again = jobs.raw_to_gold_job(spark, raw, root)
     assert again.rows["rows_kept"] == r["rows_kept"]
     assert lake.read_gold(spark, os.path.join(root, "gold")).count() == expected.count()
+
+
+def test_landing_round_trip_equals_landed_records(spark, scratch_dir, data_root):
+    from kegline.sources import api
+
+    tables = os.path.join(data_root, "sf0.01")
+    meta = spark.read.parquet(os.path.join(tables, "api_meta.parquet"))
+    pages = spark.read.parquet(os.path.join(tables, "api_pages.parquet"))
+    raw_root = os.path.join(scratch_dir, "raw")
+    report = jobs.ingest_raw_job(spark, meta, pages, raw_root)
+    assert any("invalid metadata total" in w for w in report.warnings)
+    back = lake.raw_records_from_pages(lake.read_raw_pages(spark, raw_root))
+    want = api.landed_records(meta, pages)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert report.rows["records"] == want.count()
