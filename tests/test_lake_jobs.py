@@ -139,7 +139,7 @@ def test_raw_scan_reads_literal_fields(spark, scratch_dir):
     lake.write_raw_pages(_pages(spark, [("2025-01-02", 1, body)]), raw_root).collect()
     rows = lake.raw_records_from_pages(lake.read_raw_pages(spark, raw_root)).orderBy("pos").collect()
     assert [(r.run_day, r.page, r.pos, r.id, r.postal_code, r.longitude, r.latitude) for r in rows] == [
-        ("2025-01-02", 1, 0, "a", "02134", "-4.5", None),
+        ("2025-01-02", 1, 0, "a", "02134", "-4.50", None),
         ("2025-01-02", 1, 1, "b", None, None, None),
     ]
     assert lake.read_raw_pages(spark, raw_root, "2030-01-01").count() == 0
