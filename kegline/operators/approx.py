@@ -9,16 +9,27 @@ from kegline.functions.score import completeness_score
 from kegline.spec import IDENTITY, SCORED_FIELDS, SILVER_COLUMNS
 
 
-def approx_distinct_breweries(silver: DataFrame, lg_k: int = 12) -> DataFrame:
-    """Estimated distinct identities per batch and country from HLL sketches.
+def approx_distinct_breweries(silver: DataFrame, lg_k: int = 12, exact_below: int = 128) -> DataFrame:
+    """Estimated distinct identities per batch and country, exact for small groups.
 
     Sketches are built per (batch, country) with map-side partial merging, so
-    the cost is one pass and a tiny shuffle. Small groups stay in the sketch's
-    exact coupon mode; estimates are rounded to whole breweries.
+    the cost is one pass and a tiny shuffle. Groups whose estimate is below
+    ``exact_below`` are then counted exactly, in a second pass restricted to
+    those groups by a semi-join; the relative error of the sketch (about 1.6%
+    at ``lg_k`` 12) keeps every group with fewer than 100 breweries below the
+    threshold, so small counts are exact by construction.
     """
     key = F.xxhash64(*IDENTITY)
     sketches = silver.groupBy("batch", "country").agg(F.hll_sketch_agg(key, lg_k).alias("sketch"))
-    return sketches.select("batch", "country", F.round(F.hll_sketch_estimate("sketch")).cast("double").alias("breweries"))
+    estimates = sketches.select("batch", "country", F.round(F.hll_sketch_estimate("sketch")).cast("double").alias("estimate"))
+    small = estimates.where(F.col("estimate") < exact_below).select("batch", "country")
+    exact = (
+        silver.join(small, ["batch", "country"], "left_semi")
+        .select("batch", *IDENTITY).distinct()
+        .groupBy("batch", "country").agg(F.count(F.lit(1)).cast("double").alias("exact"))
+    )
+    joined = estimates.join(exact, ["batch", "country"], "left")
+    return joined.select("batch", "country", F.coalesce(F.col("exact"), F.col("estimate")).alias("breweries"))
 
 
 def approx_completeness_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
