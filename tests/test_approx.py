@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kegline import queries
 from kegline.operators import approx
+from tests.conftest import as_multiset
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -46,4 +47,4 @@ def test_stratified_sample_sizes(spark, data_root):
     drawn = {(r.batch, r.country): r["count"] for r in sample.groupBy("batch", "country").count().collect()}
     assert drawn == {k: min(20, n) for k, n in sizes.items()}
     again = approx.stratified_sample(silver, 20, seed=3)
-    assert sorted(map(tuple, sample.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
+    assert as_multiset(sample.collect()) == as_multiset(again.collect())
