@@ -86,7 +86,13 @@ def slug_tables() -> tuple[str, str, dict[str, str]]:
 
 
 def slug(col: Column | str) -> Column:
-    """Slug of a string column; NULL stays NULL. Non-string input is cast to text."""
+    """Slug of a string column; NULL stays NULL. Non-string input is cast to text.
+
+    Pure-ASCII text (as many characters as UTF-8 bytes) takes a fast path:
+    lowercase and one regular expression, which is exactly the table-driven
+    result for ASCII. Other text goes through the expansion map and
+    ``translate`` first.
+    """
     source, target, expansions = slug_tables()
     text = F.col(col) if isinstance(col, str) else col
     text = text.cast("string")
@@ -96,7 +102,7 @@ def slug(col: Column | str) -> Column:
         F.transform(F.split(text, ""), lambda c: F.coalesce(lookup[c], c)), ""
     )
     has_expansion = F.length(F.translate(text, "".join(keys), "")) != F.length(text)
-    text = F.when(has_expansion, expanded).otherwise(text)
-    text = F.translate(text, source, target)
-    text = F.regexp_replace(text, "[^a-z0-9]+", "_")
-    return F.btrim(text, F.lit("_"))
+    folded = F.translate(F.when(has_expansion, expanded).otherwise(text), source, target)
+    is_ascii = F.length(text) == F.octet_length(text)
+    mapped = F.when(is_ascii, F.lower(text)).otherwise(folded)
+    return F.btrim(F.regexp_replace(mapped, "[^a-z0-9]++", "_"), F.lit("_"))
