@@ -53,7 +53,8 @@ def test_slug_agrees_with_unicode_definition_on_every_code_point(spark):
 @given(st.lists(st.text(max_size=30), min_size=1, max_size=30))
 def test_slug_is_idempotent_and_matches_definition(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
-    rows = df.select("v", slug("v").alias("s"), slug(slug("v")).alias("ss")).collect()
+    once = df.select("v", slug("v").alias("s"))
+    rows = once.select("v", "s", slug("s").alias("ss")).collect()
     for r in rows:
         assert r.s == python_slug(r.v)
         assert r.ss == r.s
