@@ -174,3 +174,53 @@ def test_landing_round_trip_equals_landed_records(spark, scratch_dir, data_root)
     want = api.landed_records(meta, pages)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert report.rows["records"] == want.count()
+
+
+def _raw_rows(spark, rows):
+    cols = ["run_day", "page", "pos", "id", "name", "brewery_type", "address_1", "address_2", "address_3", "city",
+            "state_province", "postal_code", "country", "longitude", "latitude", "phone", "website_url", "state", "street"]
+    full = []
+    for r in rows:
+        d = {c: None for c in cols}
+        d.update(r)
+        full.append(tuple(d[c] for c in cols))
+    schema = ", ".join(f"{c} {'int' if c in ('page', 'pos') else 'string'}" for c in cols)
+    return spark.createDataFrame(full, schema)
+
+
+def test_refresh_dimensions_job_replaces_sorted_tables(spark, scratch_dir):
+    dim_root = os.path.join(scratch_dir, "dim")
+    lake.write_dimensions({"city": spark.createDataFrame([("Kelu", "KL"), ("Zed", "zed")], "city string, city_norm string")}, dim_root)
+    raw = _raw_rows(spark, [
+        {"run_day": "d", "page": 1, "pos": 0, "name": "A", "country": "Brasil", "state": "SP", "city": "Kelu", "brewery_type": "micro"},
+        {"run_day": "d", "page": 1, "pos": 1, "name": "B", "country": " Brasil!", "state": None, "city": "Ámbar", "brewery_type": "micro"},
+    ])
+    report = jobs.refresh_dimensions_job(spark, raw, dim_root)
+    assert report.rows == {"dim_country": 2, "dim_state": 1, "dim_city": 3, "dim_brewery_type": 1}
+    city = [tuple(r) for r in spark.read.parquet(os.path.join(dim_root, "dim_city")).collect()]
+    assert city == [("Kelu", "kelu"), ("Zed", "zed"), ("Ámbar", "ambar")]
+    with pytest.raises(ContractError):
+        jobs.refresh_dimensions_job(spark, raw.limit(0), dim_root)
+    with pytest.raises(ContractError):
+        jobs.refresh_dimensions_job(spark, raw.drop("city"), dim_root)
+
+
+def test_build_silver_job_fails_a_day_with_every_row_dropped(spark, scratch_dir):
+    dim_root = os.path.join(scratch_dir, "dim")
+    lake.write_dimensions({
+        "country": spark.createDataFrame([("BR", "br")], "country string, country_norm string"),
+        "state": spark.createDataFrame([("SP", "sp")], "state string, state_norm string"),
+        "city": spark.createDataFrame([("X", "x")], "city string, city_norm string"),
+        "brewery_type": spark.createDataFrame([("micro", "micro")], "brewery_type string, brewery_type_norm string"),
+    }, dim_root)
+    good = {"page": 1, "name": "A", "country": "BR", "state": "SP", "city": "X", "brewery_type": "micro"}
+    raw = _raw_rows(spark, [
+        dict(good, run_day="d1", pos=0),
+        dict(good, run_day="d2", pos=0, city="Unmapped"),
+    ])
+    with pytest.raises(ContractError, match="d2"):
+        jobs.build_silver_job(spark, raw, dim_root, os.path.join(scratch_dir, "silver"))
+    report = jobs.build_silver_job(spark, raw.where("run_day = 'd1'"), dim_root, os.path.join(scratch_dir, "silver"))
+    assert report.rows["rows_kept"] == 1 and report.rows["misses_city"] == 0
+    empty = jobs.build_silver_job(spark, raw.limit(0), dim_root, os.path.join(scratch_dir, "silver"))
+    assert empty.warnings and not empty.written
