@@ -21,7 +21,8 @@ from kegline.operators.dimensions import (
     dimension_lookup,
     lookup_miss_counts,
     refresh_dimension,
-    stack_dimensions,
+    refresh_stacked,
+    split_dimensions,
     swap_normalized_keys,
 )
 from kegline.operators.quality import (
@@ -75,8 +76,8 @@ def refresh_dimensions(
 
 
 def refreshed_dimension_rows(records: DataFrame, stored: Mapping[str, DataFrame | None], normalizer=slug) -> DataFrame:
-    """Refreshed lookup tables stacked as ``dimension, value, value_norm``."""
-    return stack_dimensions(refresh_dimensions(records, stored, normalizer))
+    """Refreshed lookup tables stacked as ``dimension, value, value_norm`` (one scan of ``records``)."""
+    return refresh_stacked(records, stored, DIMENSIONS, normalizer)
 
 
 # ---------------------------------------------------------------------------
@@ -326,8 +327,8 @@ def raw_to_gold_job(spark: SparkSession, raw: DataFrame, lake_root: str) -> JobR
         report.warnings.append("no raw rows: nothing written")
         return report
     stored = read_dimensions(spark, f"{root}/dim")
-    tables = {d: materialize(t) for d, t in refresh_dimensions(raw, stored).items()}
-    report.rows.update({f"dim_{d}": n for d, n in write_dimensions(tables, f"{root}/dim").items()})
+    stacked = materialize(refresh_stacked(raw, stored))
+    report.rows.update({f"dim_{d}": n for d, n in write_dimensions(split_dimensions(stacked), f"{root}/dim").items()})
     fact = materialize(build_silver_with_slugs(raw))
     deduped = materialize(deduplicate(fact))
     rows_in = raw.count()
