@@ -356,17 +356,18 @@ def ingest_raw_job(spark: SparkSession, api_meta: DataFrame, api_pages: DataFram
     from kegline.sources.lake import write_raw_pages
 
     report = JobReport()
-    for r in api.invalid_runs(api_meta).collect():
+    for r in api.invalid_runs(api_meta).orderBy("run_id").limit(200).collect():
         report.warnings.append(f"run {r['run_id']}: invalid metadata total")
     plan = api.page_plan(api_meta)
     outcome = api.resolve_pages(api_pages).select("run_id", "page", "status", "last_failure")
     missing = plan.join(outcome, ["run_id", "page"], "left").where(F.coalesce(F.col("status"), F.lit("failed")) != "ok")
     for r in missing.orderBy("run_id", "page").limit(200).collect():
         report.warnings.append(f"run {r['run_id']}: page failed {r['url']} ({r['last_failure'] or 'not fetched'})")
-    files = write_raw_pages(api.landed_pages(api_meta, api_pages), raw_root).collect()
-    report.written = [r["path"] for r in files]
-    report.rows["pages"] = len(files)
-    report.rows["records"] = sum(int(r["records"]) for r in files)
+    # One aggregate row comes back; the executors write every page file on the way.
+    files = write_raw_pages(api.landed_pages(api_meta, api_pages), raw_root)
+    totals = files.agg(F.count(F.lit(1)).alias("pages"), F.sum("records").alias("records")).first()
+    report.rows["pages"] = int(totals["pages"])
+    report.rows["records"] = int(totals["records"] or 0)
     return report
 
 
