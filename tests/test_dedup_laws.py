@@ -50,3 +50,24 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     for n in (1, 7):
         assert as_multiset(jobs.raw_to_gold(raw.repartition(n)).collect()) == base_gold
         assert as_multiset(jobs.deduplicate(silver.repartition(n, "id")).collect()) == base_dedup
+
+
+def test_refresh_is_idempotent_and_gold_sums_to_rows(spark, data_root):
+    from kegline.operators.dimensions import refresh_stacked, split_dimensions
+    from kegline.spec import DIMENSIONS
+    from tests.conftest import as_multiset
+
+    tables = os.path.join(data_root, "odd")
+    if not os.path.isdir(tables):
+        pytest.skip("no odd tables")
+    raw = spark.read.parquet(os.path.join(tables, "raw_breweries.parquet"))
+    stored = {d: spark.read.parquet(os.path.join(tables, f"dim_{d}.parquet")) for d in DIMENSIONS}
+    once = refresh_stacked(raw, stored)
+    twice = refresh_stacked(raw, split_dimensions(once))
+    assert as_multiset(once.collect()) == as_multiset(twice.collect())
+    assert once.groupBy("dimension", "value").count().where("count > 1").count() == 0
+
+    silver = spark.read.parquet(os.path.join(tables, "silver_breweries.parquet"))
+    gold = queries.build_gold(spark, tables).groupBy("batch").agg(F.sum("count").alias("n"))
+    rows = silver.groupBy("batch").count()
+    assert gold.join(rows, "batch").where(F.col("n") != F.col("count")).count() == 0
