@@ -224,3 +224,18 @@ def test_build_silver_job_fails_a_day_with_every_row_dropped(spark, scratch_dir)
     assert report.rows["rows_kept"] == 1 and report.rows["misses_city"] == 0
     empty = jobs.build_silver_job(spark, raw.limit(0), dim_root, os.path.join(scratch_dir, "silver"))
     assert empty.warnings and not empty.written
+
+
+def test_weekly_chain_job_matches_pure_query(spark, scratch_dir, data_root):
+    from kegline import queries
+
+    tables = os.path.join(data_root, "sf0.001")
+    meta = spark.read.parquet(os.path.join(tables, "api_meta.parquet"))
+    pages = spark.read.parquet(os.path.join(tables, "api_pages.parquet"))
+    root = os.path.join(scratch_dir, "lake")
+    report = jobs.api_to_gold_job(spark, meta, pages, root)
+    assert report.rows["landed_records"] == report.rows["rows_in"]
+    cols = ["batch", "country", "state", "city", "brewery_type", "count"]
+    got = lake.read_gold(spark, os.path.join(root, "gold")).select(cols).collect()
+    want = queries.api_to_gold(spark, tables).select(cols).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
