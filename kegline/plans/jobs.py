@@ -307,6 +307,42 @@ def build_gold_job(spark: SparkSession, silver_root: str, gold_root: str, batch:
     return report
 
 
+def _silver_stage(spark: SparkSession, raw: DataFrame, root: str, report: JobReport) -> DataFrame:
+    """Refresh lookups, build and deduplicate silver, write it; return the deduplicated rows."""
+    from kegline.sources.lake import read_dimensions, write_dimensions, write_silver
+
+    stored = read_dimensions(spark, f"{root}/dim")
+    stacked = materialize(refresh_stacked(raw, stored))
+    report.rows.update({f"dim_{d}": n for d, n in write_dimensions(split_dimensions(stacked), f"{root}/dim").items()})
+    # After the refresh every non-null key maps to its slug, so only NULL keys miss.
+    nulls = raw.agg(*[F.count_if(F.col(d).isNull()).alias(d) for d in DIMENSIONS]).first()
+    report.rows.update({f"misses_{d}": int(nulls[d]) for d in DIMENSIONS})
+    fact = materialize(build_silver_with_slugs(raw))
+    deduped = materialize(deduplicate(fact))
+    rows_in = raw.count()
+    kept_rows = fact.count()
+    kept = deduped.count()
+    report.rows.update(
+        {"rows_in": rows_in, "dropped_incomplete": rows_in - kept_rows, "duplicates_removed": kept_rows - kept, "rows_kept": kept}
+    )
+    report.written = write_silver(deduped, f"{root}/silver")
+    return deduped
+
+
+def silver_run_job(spark: SparkSession, raw: DataFrame, lake_root: str) -> JobReport:
+    """The silver stage for every day in ``raw``: refresh lookups, write deduplicated silver.
+
+    Each batch present is replaced whole. ``report.written`` lists the
+    finished batch directories, the signal for the gold stage to count them.
+    """
+    report = JobReport()
+    if raw.isEmpty():
+        report.warnings.append("no raw rows: nothing written")
+        return report
+    _silver_stage(spark, raw, lake_root.rstrip("/"), report)
+    return report
+
+
 def raw_to_gold_job(spark: SparkSession, raw: DataFrame, lake_root: str) -> JobReport:
     """The flagship job: refresh lookups, write deduplicated silver and gold.
 
@@ -319,25 +355,14 @@ def raw_to_gold_job(spark: SparkSession, raw: DataFrame, lake_root: str) -> JobR
     whole; other batches are untouched. Returns rows dropped and duplicates
     removed.
     """
-    from kegline.sources.lake import read_dimensions, write_dimensions, write_gold, write_silver
+    from kegline.sources.lake import write_gold
 
     root = lake_root.rstrip("/")
     report = JobReport()
     if raw.isEmpty():
         report.warnings.append("no raw rows: nothing written")
         return report
-    stored = read_dimensions(spark, f"{root}/dim")
-    stacked = materialize(refresh_stacked(raw, stored))
-    report.rows.update({f"dim_{d}": n for d, n in write_dimensions(split_dimensions(stacked), f"{root}/dim").items()})
-    fact = materialize(build_silver_with_slugs(raw))
-    deduped = materialize(deduplicate(fact))
-    rows_in = raw.count()
-    kept_rows = fact.count()
-    kept = deduped.count()
-    report.rows.update(
-        {"rows_in": rows_in, "dropped_incomplete": rows_in - kept_rows, "duplicates_removed": kept_rows - kept, "rows_kept": kept}
-    )
-    report.written = write_silver(deduped, f"{root}/silver")
+    deduped = _silver_stage(spark, raw, root, report)
     counts = materialize(gold_counts(deduped))
     write_gold(counts, f"{root}/gold")
     report.rows["gold_groups"] = counts.count()

@@ -239,3 +239,19 @@ def test_weekly_chain_job_matches_pure_query(spark, scratch_dir, data_root):
     got = lake.read_gold(spark, os.path.join(root, "gold")).select(cols).collect()
     want = queries.api_to_gold(spark, tables).select(cols).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_silver_run_job_signals_finished_batches(spark, scratch_dir, data_root):
+    from kegline import queries
+
+    tables = os.path.join(data_root, "sf0.001")
+    raw = spark.read.parquet(os.path.join(tables, "raw_breweries.parquet"))
+    root = os.path.join(scratch_dir, "lake")
+    report = jobs.silver_run_job(spark, raw, root)
+    days = sorted(r[0] for r in raw.select("run_day").distinct().collect())
+    assert report.written == [f"batch={d}" for d in days]
+    assert report.rows["misses_city"] == raw.where("city IS NULL").count()
+    stored = lake.read_silver(spark, os.path.join(root, "silver"))
+    keys = ["batch", "name", "country", "state", "city", "brewery_type"]
+    want = queries.silver_run(spark, tables).select(*keys).collect()
+    assert sorted(map(tuple, stored.select(*keys).collect())) == sorted(map(tuple, want))
