@@ -85,6 +85,20 @@ def slug_tables() -> tuple[str, str, dict[str, str]]:
     return "".join(singles_from) + "".join(vanishing), "".join(singles_to), expansions
 
 
+def _sql_text(value: str) -> str:
+    """A SQL string literal; expansion keys are single non-ASCII characters."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _expansion_map(keys: tuple[str, ...], values: tuple[str, ...]) -> Column:
+    """The expansion table as one map literal, parsed by the JVM in one call.
+
+    Building it from a literal column per entry would cost a round trip to the
+    JVM for each of its several hundred entries every time a slug is planned.
+    """
+    return F.expr("map(" + ", ".join(f"{_sql_text(k)}, {_sql_text(v)}" for k, v in zip(keys, values)) + ")")
+
+
 def slug(col: Column | str) -> Column:
     """Slug of a string column; NULL stays NULL. Non-string input is cast to text.
 
@@ -97,7 +111,7 @@ def slug(col: Column | str) -> Column:
     text = F.col(col) if isinstance(col, str) else col
     text = text.cast("string")
     keys = sorted(expansions)
-    lookup = F.create_map(*[F.lit(x) for k in keys for x in (k, expansions[k])])
+    lookup = _expansion_map(tuple(keys), tuple(expansions[k] for k in keys))
     expanded = F.array_join(
         F.transform(F.split(text, ""), lambda c: F.coalesce(lookup[c], c)), ""
     )

@@ -313,13 +313,18 @@ def _silver_stage(spark: SparkSession, raw: DataFrame, root: str, report: JobRep
 
     stored = read_dimensions(spark, f"{root}/dim")
     stacked = materialize(refresh_stacked(raw, stored))
-    report.rows.update({f"dim_{d}": n for d, n in write_dimensions(split_dimensions(stacked), f"{root}/dim").items()})
+    sizes = {r["dimension"]: int(r["count"]) for r in stacked.groupBy("dimension").count().collect()}
+    sizes = {d: sizes.get(d, 0) for d in DIMENSIONS}
+    written = write_dimensions(split_dimensions(stacked), f"{root}/dim", sizes)
+    report.rows.update({f"dim_{d}": n for d, n in written.items()})
     # After the refresh every non-null key maps to its slug, so only NULL keys miss.
-    nulls = raw.agg(*[F.count_if(F.col(d).isNull()).alias(d) for d in DIMENSIONS]).first()
-    report.rows.update({f"misses_{d}": int(nulls[d]) for d in DIMENSIONS})
+    totals = raw.agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(d).isNull()).alias(d) for d in DIMENSIONS]
+    ).first()
+    report.rows.update({f"misses_{d}": int(totals[d]) for d in DIMENSIONS})
     fact = materialize(build_silver_with_slugs(raw))
     deduped = materialize(deduplicate(fact))
-    rows_in = raw.count()
+    rows_in = int(totals["rows"])
     kept_rows = fact.count()
     kept = deduped.count()
     report.rows.update(
