@@ -307,31 +307,39 @@ def build_gold_job(spark: SparkSession, silver_root: str, gold_root: str, batch:
     return report
 
 
-def _silver_stage(spark: SparkSession, raw: DataFrame, root: str, report: JobReport) -> DataFrame:
-    """Refresh lookups, build and deduplicate silver, write it; return the deduplicated rows."""
+def _silver_stage(spark: SparkSession, raw: DataFrame, root: str, report: JobReport) -> list[str]:
+    """Refresh lookups, then build, deduplicate and write silver in one job.
+
+    Row accounting is collected with ``observe`` while the silver write runs,
+    so no extra pass over the input is needed. Returns the written batches.
+    """
+    from pyspark.sql import Observation
+
     from kegline.sources.lake import read_dimensions, write_dimensions, write_silver
 
     stored = read_dimensions(spark, f"{root}/dim")
     stacked = materialize(refresh_stacked(raw, stored))
     sizes = {r["dimension"]: int(r["count"]) for r in stacked.groupBy("dimension").count().collect()}
-    sizes = {d: sizes.get(d, 0) for d in DIMENSIONS}
-    written = write_dimensions(split_dimensions(stacked), f"{root}/dim", sizes)
+    written = write_dimensions(split_dimensions(stacked), f"{root}/dim", {d: sizes.get(d, 0) for d in DIMENSIONS})
     report.rows.update({f"dim_{d}": n for d, n in written.items()})
-    # After the refresh every non-null key maps to its slug, so only NULL keys miss.
-    totals = raw.agg(
-        F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(d).isNull()).alias(d) for d in DIMENSIONS]
-    ).first()
-    report.rows.update({f"misses_{d}": int(totals[d]) for d in DIMENSIONS})
-    fact = materialize(build_silver_with_slugs(raw))
-    deduped = materialize(deduplicate(fact))
-    rows_in = int(totals["rows"])
-    kept_rows = fact.count()
-    kept = deduped.count()
-    report.rows.update(
-        {"rows_in": rows_in, "dropped_incomplete": rows_in - kept_rows, "duplicates_removed": kept_rows - kept, "rows_kept": kept}
+
+    seen, complete, kept = Observation("raw_rows"), Observation("complete_rows"), Observation("kept_rows")
+    observed = raw.observe(
+        seen, F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(d).isNull()).alias(d) for d in DIMENSIONS]
     )
+    fact = build_silver_with_slugs(observed).observe(complete, F.count(F.lit(1)).alias("rows"))
+    deduped = deduplicate(fact).observe(kept, F.count(F.lit(1)).alias("rows"))
     report.written = write_silver(deduped, f"{root}/silver")
-    return deduped
+    totals, n_complete, n_kept = seen.get, complete.get["rows"], kept.get["rows"]
+    # After the refresh every non-null key maps to its slug, so only NULL keys miss.
+    report.rows.update({f"misses_{d}": int(totals[d]) for d in DIMENSIONS})
+    report.rows.update({
+        "rows_in": int(totals["rows"]),
+        "dropped_incomplete": int(totals["rows"]) - n_complete,
+        "duplicates_removed": n_complete - n_kept,
+        "rows_kept": n_kept,
+    })
+    return [name.split("=", 1)[1] for name in report.written]
 
 
 def silver_run_job(spark: SparkSession, raw: DataFrame, lake_root: str) -> JobReport:
@@ -360,15 +368,17 @@ def raw_to_gold_job(spark: SparkSession, raw: DataFrame, lake_root: str) -> JobR
     whole; other batches are untouched. Returns rows dropped and duplicates
     removed.
     """
-    from kegline.sources.lake import write_gold
+    from kegline.sources.lake import read_silver, write_gold
 
     root = lake_root.rstrip("/")
     report = JobReport()
     if raw.isEmpty():
         report.warnings.append("no raw rows: nothing written")
         return report
-    deduped = _silver_stage(spark, raw, root, report)
-    counts = materialize(gold_counts(deduped))
+    batches = _silver_stage(spark, raw, root, report)
+    # Gold counts the silver batches just written, as the layered lake does.
+    silver = read_silver(spark, f"{root}/silver", batches=batches)
+    counts = materialize(gold_counts(silver))
     write_gold(counts, f"{root}/gold")
     report.rows["gold_groups"] = counts.count()
     return report
