@@ -12,26 +12,31 @@ from kegline.session import ensure_checkpoint_dir
 def components(edges: DataFrame) -> DataFrame:
     """``(node, label)`` for every node of ``edges(src, dst)``; the label is the component's smallest node.
 
-    Each round takes the smallest label among the neighbours and then the label
-    of that label, so long chains shrink quickly. Rounds are checkpointed in the
-    shared folder, which keeps the lineage short and survives lost executors.
+    Each round moves the edges to the labels of their ends and drops those
+    that became loops, offers every node its smallest neighbour, and then takes
+    the label of the label, so that long chains shrink quickly. Rounds are checkpointed in the shared
+    folder, which keeps the lineage short and survives lost executors.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    both = edges.where("src <> dst").select(F.explode(F.array(
-        F.struct(F.col("src").alias("src"), F.col("dst").alias("dst")),
-        F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")),
-    )).alias("e")).select("e.*").distinct().checkpoint()
-    labels = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("label"))
-    labels = labels.select("node", F.least("node", "label").alias("label")).checkpoint()
+    open_ = edges.where("src <> dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct().checkpoint()
+    labels = open_.select(F.explode(F.array("src", "dst")).alias("node")).distinct().select("node", F.col("node").alias("label")).checkpoint()
     while True:
-        offers = both.join(labels, both["dst"] == labels["node"]).groupBy("src").agg(F.min("label").alias("offer"))
-        moved = labels.join(offers, labels["node"] == offers["src"]).select(
-            "node", F.least("label", "offer").alias("label"), (F.col("offer") < F.col("label")).alias("moved")
+        offers = open_.groupBy(F.col("dst").alias("to")).agg(F.min("src").alias("offer"))
+        hooked = labels.join(offers, labels["node"] == offers["to"], "left").select(
+            "node", F.least("label", "offer").alias("label")
         ).checkpoint()
-        if moved.where("moved").isEmpty():
-            return moved.select("node", "label")
-        next_ = moved.select(F.col("node").alias("via"), F.col("label").alias("root"))
-        labels = moved.join(next_, moved["label"] == next_["via"]).select("node", F.col("root").alias("label")).checkpoint()
+        above = hooked.select(F.col("node").alias("via"), F.col("label").alias("root"))
+        labels = hooked.join(above, hooked["label"] == above["via"]).select(
+            "node", F.col("root").alias("label"), (F.col("root") < F.col("label")).alias("moved")
+        ).checkpoint()
+        first = labels.select(F.col("node").alias("src"), F.col("label").alias("a"))
+        second = labels.select(F.col("node").alias("dst"), F.col("label").alias("b"))
+        open_ = open_.join(first, "src").join(second, "dst").where("a <> b").select(
+            F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")
+        ).distinct().checkpoint()
+        if open_.isEmpty() and labels.where("moved").isEmpty():
+            return labels.select("node", "label")
+        labels = labels.select("node", "label")
 
 
 def roots(linked: np.ndarray) -> np.ndarray:
