@@ -20,7 +20,7 @@ from kegline.llm.text import append_columns, texts, word_hashes
 
 BUCKETS = 1 << 16
 DIMENSIONS = 12
-PER_CLASS = 2500
+PER_CLASS = 1200
 EPOCHS = 6
 RATE = 2.0
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
