@@ -9,14 +9,14 @@ from kegline.functions.score import completeness_score
 from kegline.spec import IDENTITY, SCORED_FIELDS, SILVER_COLUMNS
 
 
-def approx_distinct_breweries(silver: DataFrame, lg_k: int = 12, exact_below: int = 128) -> DataFrame:
+def approx_distinct_breweries(silver: DataFrame, lg_k: int = 14, exact_below: int = 128) -> DataFrame:
     """Estimated distinct identities per batch and country, exact for small groups.
 
     Sketches are built per (batch, country) with map-side partial merging, so
     the cost is one pass and a tiny shuffle. Groups whose estimate is below
     ``exact_below`` are then counted exactly, in a second pass restricted to
-    those groups by a semi-join; the relative error of the sketch (about 1.6%
-    at ``lg_k`` 12) keeps every group with fewer than 100 breweries below the
+    those groups by a semi-join; the relative error of the sketch (about 0.8%
+    at ``lg_k`` 14) keeps every group with fewer than 100 breweries below the
     threshold, so small counts are exact by construction.
     """
     key = F.xxhash64(*IDENTITY)
@@ -46,12 +46,15 @@ def approx_completeness_quantiles(silver: DataFrame, accuracy: int = 10_000) ->
 def stratified_sample(silver: DataFrame, k: int = 20, seed: int = 7, strata=("batch", "country")) -> DataFrame:
     """``min(k, n)`` rows drawn uniformly without replacement from every stratum.
 
-    Each row gets a seeded random key and the ``k`` smallest keys of a stratum
-    are kept. The ``row_number() <= k`` filter is planned as a group limit on
+    Each row gets a hash of the seed, its content and its number among equal
+    rows, and the ``k`` smallest hashes of a stratum are kept, so one seed gives
+    the same sample however the table is split. The ``row_number() <= k`` filter is planned as a group limit on
     both sides of the shuffle, so a huge stratum ships at most ``k`` rows per
     input partition.
     """
-    keyed = silver.withColumn("__draw", F.rand(seed))
+    distinct = silver.groupBy(*silver.columns).agg(F.count(F.lit(1)).alias("__n"))
+    copies = distinct.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__n")))).drop("__n")
+    keyed = copies.withColumn("__draw", F.xxhash64(F.lit(seed), *silver.columns, "__copy"))
     w = Window.partitionBy(*strata).orderBy("__draw")
     ranked = keyed.withColumn("__rank", F.row_number().over(w))
     return ranked.where(F.col("__rank") <= k).select(*[c for c in SILVER_COLUMNS if c in silver.columns])

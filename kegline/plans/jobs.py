@@ -8,6 +8,7 @@ the streaming jobs reuse.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -199,6 +200,7 @@ class JobReport:
     rows: dict[str, int] = field(default_factory=dict)
     written: list[str] = field(default_factory=list)
     warnings: list[str] = field(default_factory=list)
+    failures: str | None = None
 
 
 def refresh_dimensions_job(spark: SparkSession, records: DataFrame, dim_root: str, normalizer=slug) -> JobReport:
@@ -262,14 +264,14 @@ def deduplicate_batch_job(spark: SparkSession, silver_root: str, batch: str) ->
     A missing or empty batch changes nothing; a batch lacking an identity
     column fails, naming the batch.
     """
-    from kegline.sources.lake import path_exists, write_silver
+    from kegline.sources.lake import path_exists, read_batch_text_keys, write_silver
 
     report = JobReport()
     path = f"{silver_root.rstrip('/')}/batch={batch}"
     if not path_exists(spark, path):
         report.warnings.append(f"batch {batch}: no silver directory")
         return report
-    stored = spark.read.option("basePath", silver_root.rstrip("/")).parquet(path)
+    stored = read_batch_text_keys(spark, silver_root, batch)
     if stored.isEmpty():
         report.warnings.append(f"batch {batch}: empty")
         return report
@@ -289,11 +291,11 @@ def build_gold_job(spark: SparkSession, silver_root: str, gold_root: str, batch:
     A missing or empty batch gives an empty five-column table; rows lacking a
     key column fail.
     """
-    from kegline.sources.lake import path_exists, write_empty_gold, write_gold
+    from kegline.sources.lake import path_exists, read_batch_text_keys, write_empty_gold, write_gold
 
     report = JobReport()
     path = f"{silver_root.rstrip('/')}/batch={batch}"
-    silver = spark.read.option("basePath", silver_root.rstrip("/")).parquet(path) if path_exists(spark, path) else None
+    silver = read_batch_text_keys(spark, silver_root, batch) if path_exists(spark, path) else None
     if silver is None or silver.isEmpty():
         write_empty_gold(spark, gold_root, batch)
         report.rows.update({"groups": 0, "rows": 0})
@@ -307,8 +309,12 @@ def build_gold_job(spark: SparkSession, silver_root: str, gold_root: str, batch:
     return report
 
 
-def _silver_stage(spark: SparkSession, raw: DataFrame, root: str, report: JobReport) -> DataFrame:
-    """Refresh lookups, build and deduplicate silver, write it; return the deduplicated rows."""
+def _silver_stage(spark: SparkSession, raw: DataFrame, root: str, report: JobReport, allow_empty_days: bool) -> DataFrame:
+    """Refresh lookups, build and deduplicate silver, write it; return the deduplicated rows.
+
+    A day whose rows are all incomplete would leave its old batch in place, so
+    it fails by name unless ``allow_empty_days``.
+    """
     from kegline.sources.lake import read_dimensions, write_dimensions, write_silver
 
     stored = read_dimensions(spark, f"{root}/dim")
@@ -324,6 +330,10 @@ def _silver_stage(spark: SparkSession, raw: DataFrame, root: str, report: JobRep
     report.rows.update({f"misses_{d}": int(totals[d]) for d in DIMENSIONS})
     fact = materialize(build_silver_with_slugs(raw))
     deduped = materialize(deduplicate(fact))
+    days = raw.select(F.col("run_day").alias("batch")).distinct().join(deduped.select("batch").distinct(), "batch", "left_anti")
+    empty = sorted(r["batch"] for r in days.collect())
+    if empty and not allow_empty_days:
+        raise ContractError(f"silver build: every row dropped as incomplete on {empty}")
     rows_in = int(totals["rows"])
     kept_rows = fact.count()
     kept = deduped.count()
@@ -344,11 +354,11 @@ def silver_run_job(spark: SparkSession, raw: DataFrame, lake_root: str) -> JobRe
     if raw.isEmpty():
         report.warnings.append("no raw rows: nothing written")
         return report
-    _silver_stage(spark, raw, lake_root.rstrip("/"), report)
+    _silver_stage(spark, raw, lake_root.rstrip("/"), report, allow_empty_days=False)
     return report
 
 
-def raw_to_gold_job(spark: SparkSession, raw: DataFrame, lake_root: str) -> JobReport:
+def raw_to_gold_job(spark: SparkSession, raw: DataFrame, lake_root: str, allow_empty_days: bool = False) -> JobReport:
     """The flagship job: refresh lookups, write deduplicated silver and gold.
 
     ``raw`` holds landed raw records with ``run_day`` and ``page``. The lookup
@@ -357,8 +367,9 @@ def raw_to_gold_job(spark: SparkSession, raw: DataFrame, lake_root: str) -> JobR
     built with the slug directly instead of reading the tables back and
     joining. Silver is deduplicated before its only write, and gold is counted
     from the deduplicated silver. Each batch present in ``raw`` is replaced
-    whole; other batches are untouched. Returns rows dropped and duplicates
-    removed.
+    whole; other batches are untouched. A day whose rows are all incomplete
+    fails, unless ``allow_empty_days`` says that complete rows may still come.
+    Returns rows dropped and duplicates removed.
     """
     from kegline.sources.lake import write_gold
 
@@ -367,7 +378,7 @@ def raw_to_gold_job(spark: SparkSession, raw: DataFrame, lake_root: str) -> JobR
     if raw.isEmpty():
         report.warnings.append("no raw rows: nothing written")
         return report
-    deduped = _silver_stage(spark, raw, root, report)
+    deduped = _silver_stage(spark, raw, root, report, allow_empty_days)
     counts = materialize(gold_counts(deduped))
     write_gold(counts, f"{root}/gold")
     report.rows["gold_groups"] = counts.count()
@@ -378,21 +389,26 @@ def ingest_raw_job(spark: SparkSession, api_meta: DataFrame, api_pages: DataFram
     """Land every valid page of the recorded runs into the raw layer.
 
     Runs with an invalid metadata total and runs with a planned page that
-    never landed are reported as failed (with the URL and failure kind of each
-    missing page); their landed pages are still written. A rerun replaces the
-    files of the same day and page.
+    never landed are failed: each one is a row of the table ``report.failures``
+    names, with the URL and failure kind of every missing page. Their landed
+    pages are still written. A rerun replaces the files of the same day and page.
     """
     from kegline.sources import api
     from kegline.sources.lake import write_raw_pages
 
     report = JobReport()
-    for r in api.invalid_runs(api_meta).orderBy("run_id").limit(200).collect():
-        report.warnings.append(f"run {r['run_id']}: invalid metadata total")
+    invalid = api.invalid_runs(api_meta).select("run_id", F.lit("invalid metadata total").alias("failure"))
     plan = api.page_plan(api_meta)
     outcome = api.resolve_pages(api_pages).select("run_id", "page", "status", "last_failure")
     missing = plan.join(outcome, ["run_id", "page"], "left").where(F.coalesce(F.col("status"), F.lit("failed")) != "ok")
-    for r in missing.orderBy("run_id", "page").limit(200).collect():
-        report.warnings.append(f"run {r['run_id']}: page failed {r['url']} ({r['last_failure'] or 'not fetched'})")
+    pages = missing.select("run_id", "page", "url", F.coalesce("last_failure", F.lit("not fetched")).alias("failure"))
+    # Spark's readers skip folders that begin with an underscore.
+    report.failures = f"{raw_root.rstrip('/')}/_failures/{uuid.uuid4().hex}"
+    invalid.unionByName(pages, allowMissingColumns=True).write.parquet(report.failures)
+    kinds = spark.read.parquet(report.failures).groupBy("failure").agg(F.count(F.lit(1)).alias("n")).orderBy("failure")
+    report.warnings += [f"{r['failure']}: {r['n']}, listed in {report.failures}" for r in kinds.collect()]
+    if plan.isEmpty():
+        report.warnings.append("no pages to fetch")
     # One aggregate row comes back; the executors write every page file on the way.
     files = write_raw_pages(api.landed_pages(api_meta, api_pages), raw_root)
     totals = files.agg(F.count(F.lit(1)).alias("pages"), F.sum("records").alias("records")).first()
@@ -410,6 +426,7 @@ def api_to_gold_job(spark: SparkSession, api_meta: DataFrame, api_pages: DataFra
     raw = raw_records_from_pages(read_raw_pages(spark, f"{root}/raw"))
     report = raw_to_gold_job(spark, raw, root)
     report.warnings = landing.warnings + report.warnings
+    report.failures = landing.failures
     report.rows.update({f"landed_{k}": v for k, v in landing.rows.items()})
     return report
 

@@ -38,20 +38,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's cores when it has fewer partitions.
-
-    A small table stored as one unsplittable file is scanned by one task, and
-    every expression above the scan (slugs of several columns) then runs on a
-    single core. Large inputs already have more splits than cores, so this is
-    a no-op for them and adds no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -20,6 +20,7 @@ import importlib
 import json
 import math
 import time
+from http.client import HTTPException
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,7 +107,7 @@ class PagedApiReader(DataSourceReader):
             for attempt in range(1, self.retries + 2):
                 try:
                     status, body = fetch(url, self.timeout)
-                except OSError:
+                except (OSError, HTTPException):  # a truncated response is the latter
                     status, body = None, None
                 kind = classify(status, body)
                 if kind is None:
@@ -145,9 +146,9 @@ def fetch_pages(spark: SparkSession, base_url: str, total: int, **options) -> Da
     return reader.load()
 
 
-def require_all_pages(pages: DataFrame, sample: int = 20) -> None:
-    """Fail the run when a page failed, naming up to ``sample`` URLs and kinds."""
-    failed = pages.where(F.col("status") == "failed").select("url", "last_failure").limit(sample).collect()
+def require_all_pages(pages: DataFrame) -> None:
+    """Fail the run when a page failed, naming every URL and failure kind."""
+    failed = pages.where(F.col("status") == "failed").orderBy("page").select("url", "last_failure").collect()
     if failed:
         detail = ", ".join(f"{r['url']} ({r['last_failure']})" for r in failed)
         raise RuntimeError(f"extraction failed for pages: {detail}")
