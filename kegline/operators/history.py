@@ -118,27 +118,41 @@ def scd2_merge(history: DataFrame, snapshot_states: DataFrame, day: str, attribu
     """Merge one new snapshot (``id`` + attributes, one row per id) into a stored history.
 
     Open versions whose state changed or whose id vanished are closed at
-    ``day``; changed and new ids open a version from ``day``; unchanged open
-    versions stay open; closed versions pass through.
+    ``day``; ids without an open version of their listed state get one from
+    ``day``; closed versions pass through. Repeated history rows count once,
+    and merging the same snapshot again changes nothing.
     """
-    closed = history.where(F.col("valid_to").isNotNull())
-    open_ = history.where(F.col("valid_to").isNull())
-    snap = snapshot_states.select("id", F.struct(*attributes).alias("new_state"))
-    cmp = open_.withColumn("old_state", F.struct(*attributes)).join(snap, "id", "full_outer")
-    same = F.col("old_state").eqNullSafe(F.col("new_state"))
-    keep_open = cmp.where(F.col("valid_from").isNotNull() & F.col("new_state").isNotNull() & same)
-    to_close = cmp.where(F.col("valid_from").isNotNull() & (F.col("new_state").isNull() | ~same))
-    to_open = cmp.where(F.col("new_state").isNotNull() & (F.col("valid_from").isNull() | ~same))
-    cols = ["id", "valid_from", "valid_to", "is_current", *attributes]
-    kept = keep_open.select(*[F.col(c) for c in cols])
-    closing = to_close.select(
-        "id", "valid_from", F.lit(day).alias("valid_to"), F.lit(False).alias("is_current"), *attributes
+    state = F.struct(*attributes)
+    listed = snapshot_states.select("id", state.alias("listed"))
+    # Partitioned by id once, for both the distinct and the joins.
+    versions = history.select("id", "valid_from", "valid_to", *attributes).repartition("id").distinct()
+    is_open = F.col("valid_to").isNull()
+    compared = versions.join(listed, "id", "left").withColumn(
+        "same", is_open & F.col("listed").isNotNull() & F.col("listed").eqNullSafe(state)
+    )
+    stored = compared.select(
+        "id", "valid_from", F.when(is_open & ~F.col("same"), F.lit(day)).otherwise(F.col("valid_to")).alias("valid_to"), *attributes
     )
-    opening = to_open.select(
-        "id", F.lit(day).alias("valid_from"), F.lit(None).cast("string").alias("valid_to"), F.lit(True).alias("is_current"),
-        *[F.col(f"new_state.{a}").alias(a) for a in attributes],
+    opened = listed.join(compared.where("same").select("id"), "id", "left_anti").select(
+        "id", F.lit(day).alias("valid_from"), F.lit(None).cast("string").alias("valid_to"), *[F.col(f"listed.{c}").alias(c) for c in attributes]
     )
-    return closed.select(*cols).unionByName(kept).unionByName(closing).unionByName(opening)
+    merged = stored.unionByName(opened)
+    return merged.select("id", "valid_from", "valid_to", is_open.alias("is_current"), *attributes)
+
+
+def brewery_master(raw: DataFrame) -> DataFrame:
+    """One current record per id, each field filled with its latest usable value.
+
+    A value is usable when it has a character other than white space. Within a
+    day the first row by (page, pos) that has one decides. ``listed`` tells
+    whether the id is in the newest snapshot of ``raw``.
+    """
+    latest = F.struct("run_day", -F.col("page"), -F.col("pos"))
+    usable = r"(?U)[^\s\x1C-\x1F]"
+    filled = [F.max_by(f, F.when(F.col(f).rlike(usable), latest)).alias(f) for f in API_FIELDS if f != "id"]
+    newest = raw.select(F.max("run_day")).scalar()
+    per_id = raw.groupBy("id").agg(*filled, F.min("run_day").alias("first_run_day"), F.max("run_day").alias("last_run_day"))
+    return per_id.withColumn("listed", F.col("last_run_day") == newest)
 
 
 def brewery_lifespans(raw: DataFrame) -> DataFrame:
@@ -197,3 +211,29 @@ SELECT a.id, a.valid_from, d.run_day AS valid_to, d.run_day IS NULL AS is_curren
        a.st.phone, a.st.website_url
 FROM agg a LEFT JOIN d ON d.ix = a.last_ix + 1
 """
+
+_STATE_SQL = "[" + ", ".join(SCD2_ATTRIBUTES) + "]"
+
+SCD2_MERGE_SQL = f"""
+WITH h AS (SELECT DISTINCT * FROM brewery_history),
+n AS (SELECT * FROM next_snapshot QUALIFY row_number() OVER (PARTITION BY id ORDER BY page, pos) = 1),
+same AS (SELECT h.id, h.valid_from FROM h JOIN n USING (id)
+         WHERE h.valid_to IS NULL AND {_STATE_SQL.replace("[", "[h.").replace(", ", ", h.")} IS NOT DISTINCT FROM
+               {_STATE_SQL.replace("[", "[n.").replace(", ", ", n.")}),
+m AS (
+  SELECT id, valid_from, CASE WHEN valid_to IS NULL AND (id, valid_from) NOT IN (SELECT (id, valid_from) FROM same)
+                              THEN '2026-12-28' ELSE valid_to END AS valid_to, {_STATE_SQL.strip("[]")} FROM h
+  UNION ALL
+  SELECT id, '2026-12-28', NULL, {_STATE_SQL.strip("[]")} FROM n WHERE id NOT IN (SELECT id FROM same))
+SELECT id, valid_from, valid_to, valid_to IS NULL AS is_current, {_STATE_SQL.strip("[]")} FROM m
+"""
+
+MASTER_SQL = (
+    "SELECT id, "
+    + ", ".join(
+        f"first({f} ORDER BY run_day DESC, page, pos) FILTER (WHERE regexp_matches({f}, '[^\\s]')) AS {f}"
+        for f in API_FIELDS if f != "id"
+    )
+    + ", min(run_day) AS first_run_day, max(run_day) AS last_run_day,"
+    " max(run_day) = (SELECT max(run_day) FROM raw_breweries) AS listed FROM raw_breweries GROUP BY id"
+)

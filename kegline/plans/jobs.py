@@ -161,6 +161,46 @@ def raw_to_gold(raw: DataFrame) -> DataFrame:
     return breweries.groupBy("batch", *DIMENSIONS).agg(F.count(F.lit(1)).alias("count"))
 
 
+def gold_restatements(raw: DataFrame) -> DataFrame:
+    """Gold counts that changed after their first publication, a day after the run day began.
+
+    A brewery counts as published when its first row had landed by then. Only
+    groups with late breweries are returned.
+    """
+    keyed = raw.select("run_day", "landed_at", "name", *[slug(d).alias(d) for d in DIMENSIONS]).dropna(subset=list(IDENTITY))
+    breweries = keyed.groupBy("run_day", *IDENTITY).agg(F.min("landed_at").cast("timestamp_ntz").alias("landed_at"))
+    publication = F.col("run_day").cast("timestamp_ntz") + F.expr("INTERVAL 24 HOURS")
+    counts = breweries.groupBy("run_day", *DIMENSIONS).agg(
+        F.count_if(F.col("landed_at") <= publication).alias("published"), F.count(F.lit(1)).alias("final")
+    )
+    return counts.withColumn("added", F.col("final") - F.col("published")).where(F.col("added") > 0)
+
+
+def one_day_run(raw: DataFrame, silver: DataFrame) -> DataFrame:
+    """Gold of a stored lake after its newest raw day was built again; other batches stay as stored."""
+    newest = raw.select(F.max("run_day")).scalar()
+    others = gold_counts(silver.where(~F.col("batch").eqNullSafe(newest)))
+    return others.unionByName(raw_to_gold(raw.where(F.col("run_day") == newest)))
+
+
+def quarantined_rows(raw: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+    """Raw rows without a name or without a stored mapping for each key, with the mappings found."""
+    looked = dimension_lookup(raw, dims)
+    return looked.where(F.greatest(*[F.col(c).isNull() for c in ("name", *map(norm_column, dims))]))
+
+
+def replay_quarantine(raw: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+    """Quarantined rows looked up again once unlisted keys are mapped to their slugs.
+
+    Stored mappings stay as they are. ``recovered`` rows now have a name and all keys.
+    """
+    held = quarantined_rows(raw.select("run_day", "page", "pos", "id", "name", *DIMENSIONS), dims)
+    keys = [norm_column(d) for d in DIMENSIONS]
+    found = held.withColumns({norm_column(d): F.coalesce(F.col(norm_column(d)), slug(d)) for d in DIMENSIONS})
+    recovered = F.least(*[F.col(c).isNotNull() for c in ("name", *keys)])
+    return found.select("run_day", "page", "pos", "id", "name", *keys, recovered.alias("recovered"))
+
+
 def row_accounting(raw: DataFrame) -> DataFrame:
     """Per run day: input rows, dropped, duplicates removed, kept and gold groups."""
     keyed = raw.select(
@@ -444,6 +484,38 @@ WITH k AS (
 SELECT batch, country, state, city, brewery_type, CAST(count(*) AS BIGINT) AS count FROM k GROUP BY ALL
 """
 
+RESTATEMENTS_SQL = """
+WITH k AS (
+  SELECT run_day, name, slug(country) AS country, slug(state) AS state, slug(city) AS city, slug(brewery_type) AS brewery_type,
+         landed_at <= CAST(run_day AS TIMESTAMP) + INTERVAL 24 HOUR AS in_time
+  FROM raw_breweries
+  WHERE name IS NOT NULL AND country IS NOT NULL AND state IS NOT NULL AND city IS NOT NULL AND brewery_type IS NOT NULL),
+c AS (SELECT run_day, country, state, city, brewery_type, count(DISTINCT name) FILTER (WHERE in_time) AS published,
+             count(DISTINCT name) AS final FROM k GROUP BY ALL)
+SELECT *, final - published AS added FROM c WHERE final <> published
+"""
+
+ONE_DAY_SQL = "WITH g AS (" + RAW_TO_GOLD_SQL + """)
+SELECT * FROM g WHERE batch = (SELECT max(run_day) FROM raw_breweries)
+UNION ALL
+SELECT batch, country, state, city, brewery_type, count(*) FROM silver_breweries
+WHERE batch <> (SELECT max(run_day) FROM raw_breweries) GROUP BY ALL
+"""
+
+REPLAY_SQL = """
+WITH j AS (
+  SELECT r.*, dc.country_norm AS c, ds.state_norm AS s, dci.city_norm AS ci, dt.brewery_type_norm AS t
+  FROM raw_breweries r
+  LEFT JOIN dim_country dc ON r.country = dc.country
+  LEFT JOIN dim_state ds ON r.state = ds.state
+  LEFT JOIN dim_city dci ON r.city = dci.city
+  LEFT JOIN dim_brewery_type dt ON r.brewery_type = dt.brewery_type)
+SELECT run_day, page, pos, id, name, coalesce(c, slug(country)), coalesce(s, slug(state)), coalesce(ci, slug(city)),
+       coalesce(t, slug(brewery_type)),
+       name IS NOT NULL AND country IS NOT NULL AND state IS NOT NULL AND city IS NOT NULL AND brewery_type IS NOT NULL
+FROM j WHERE name IS NULL OR c IS NULL OR s IS NULL OR ci IS NULL OR t IS NULL
+"""
+
 ROW_ACCOUNTING_SQL = """
 WITH r AS (SELECT run_day, name, slug(country) AS c, slug(state) AS s, slug(city) AS ci, slug(brewery_type) AS t,
                   (name IS NULL OR country IS NULL OR state IS NULL OR city IS NULL OR brewery_type IS NULL) AS bad

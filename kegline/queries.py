@@ -2,24 +2,28 @@
 
 Every function takes a session and a folder holding ``<table>.parquet``
 files (``raw_breweries``, ``silver_breweries``, ``api_pages``, ``api_meta``,
-``run_contexts`` and the four ``dim_<x>`` lookup tables) and returns a lazy
-DataFrame. The functions only read; the jobs that publish tables live in
+``run_contexts``, ``brewery_history``, ``next_snapshot`` and the four ``dim_<x>``
+lookup tables) and returns a lazy DataFrame. The functions only read; the jobs that publish tables live in
 :mod:`kegline.plans.jobs` and :mod:`kegline.streaming`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kegline.functions.dates import CONTEXT_CANDIDATES, batch_day as batch_day_col
 from kegline.functions.text import strip_lower_underscore
-from kegline.operators import aggregates, approx, clusters, dimensions, history, imputation, matching, quality, reports
+from kegline.operators import aggregates, approx, clusters, dimensions, history, imputation, matching, neighbours, quality, reports
 from kegline.operators.dedup import identity_counts
 from kegline.plans import jobs
 from kegline.session import read_table
 from kegline.sources import api, lake
 from kegline.spec import DIMENSIONS, norm_column
 
+#: Run day of the snapshot in the table ``next_snapshot``.
+NEXT_SNAPSHOT_DAY = "2026-12-28"
+
 
 def _raw(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "raw_breweries")
@@ -127,6 +131,21 @@ def raw_to_gold(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.raw_to_gold(_raw(spark, tables))
 
 
+def one_day_run(spark: SparkSession, tables: str) -> DataFrame:
+    """Gold of the stored silver after the newest landed day was built again."""
+    return jobs.one_day_run(_raw(spark, tables), _silver(spark, tables))
+
+
+def gold_restatements(spark: SparkSession, tables: str) -> DataFrame:
+    """Published brewery counts that late page files changed afterwards."""
+    return jobs.gold_restatements(_raw(spark, tables))
+
+
+def replay_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Quarantined raw records looked up again after the missing mappings were added."""
+    return jobs.replay_quarantine(_raw(spark, tables), _dims(spark, tables))
+
+
 def silver_run(spark: SparkSession, tables: str) -> DataFrame:
     """Deduplicated silver for every landed day, keys as refreshed slugs."""
     return jobs.deduplicate(jobs.build_silver_with_slugs(_raw(spark, tables)))
@@ -260,6 +279,22 @@ def brewery_scd2(spark: SparkSession, tables: str) -> DataFrame:
     return history.brewery_scd2(_raw(spark, tables))
 
 
+def scd2_merge(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored type-2 history with the newest weekly snapshot merged in."""
+    snapshot = read_table(spark, tables, "next_snapshot").withColumn("run_day", F.lit(NEXT_SNAPSHOT_DAY))
+    return history.scd2_merge(read_table(spark, tables, "brewery_history"), history.id_states(snapshot), NEXT_SNAPSHOT_DAY)
+
+
+def brewery_master(spark: SparkSession, tables: str) -> DataFrame:
+    """One current record per brewery id, gaps filled with the latest known values."""
+    return history.brewery_master(_raw(spark, tables))
+
+
+def nearest_brewery(spark: SparkSession, tables: str) -> DataFrame:
+    """Distance from every located brewery to its nearest neighbour in the same batch."""
+    return neighbours.nearest_neighbours(_silver(spark, tables))
+
+
 def brewery_lifespans(spark: SparkSession, tables: str) -> DataFrame:
     """How long each id stays listed and how often it is interrupted."""
     return history.brewery_lifespans(_raw(spark, tables))
@@ -293,6 +328,11 @@ def paged_api_scan(spark: SparkSession, tables: str) -> DataFrame:
     return api.resolve_pages(read_table(spark, tables, "api_pages"))
 
 
+def live_extraction(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page request of each extraction run, answered by the recorded responses."""
+    return api.request_log(read_table(spark, tables, "api_meta"), read_table(spark, tables, "api_pages"))
+
+
 def fetch_failure_report(spark: SparkSession, tables: str) -> DataFrame:
     """Attempts per run by outcome, with retried and failed pages."""
     return api.fetch_failure_report(read_table(spark, tables, "api_pages"))

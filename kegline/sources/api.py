@@ -17,14 +17,16 @@ a time, and only over bodies that the plan has already narrowed down.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -47,6 +49,11 @@ RECORD_TYPE = StructType(
 _FIELD_SET = frozenset(API_FIELDS)
 
 
+_UNPAIRED = re.compile("[\ud800-\udfff]")
+#: Larger totals are no plausible listing; their runs count as invalid.
+MAX_TOTAL = 2**31 - 1
+
+
 class _Invalid(ValueError):
     pass
 
@@ -67,13 +74,12 @@ class _Literal(str):
 def _as_text(value) -> str | None:
     if value is None:
         return None
-    if isinstance(value, str):
-        return str(value)
-    if value is True:
-        return "true"
-    if value is False:
-        return "false"
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return _whole_characters(value if isinstance(value, str) else _dump(value))
+
+
+def _whole_characters(text: str) -> str:
+    """``text`` with each half of a surrogate pair, which UTF-8 cannot hold, as U+FFFD."""
+    return text if text.isascii() else _UNPAIRED.sub("\ufffd", text)
 
 
 def _parse_array(body) -> list | None:
@@ -93,8 +99,8 @@ def _record(element) -> dict:
         out["keys"] = None
         return out
     out = {f: _as_text(element.get(f)) for f in API_FIELDS}
-    out["extra_keys"] = sorted(k for k in element if k not in _FIELD_SET)
-    out["keys"] = list(element.keys())
+    out["extra_keys"] = sorted(_whole_characters(k) for k in element if k not in _FIELD_SET)
+    out["keys"] = [_whole_characters(k) for k in element]
     return out
 
 
@@ -104,6 +110,13 @@ def is_json_array(body: pd.Series) -> pd.Series:
     return body.map(lambda b: _parse_array(b) is not None).astype(bool)
 
 
+@pandas_udf(IntegerType())
+def json_array_size(body: pd.Series) -> pd.Series:
+    """Elements of a JSON array; NULL for any other text."""
+    parsed = body.map(_parse_array)
+    return parsed.map(lambda a: None if a is None else len(a)).astype("Int32")
+
+
 @pandas_udf(ArrayType(RECORD_TYPE))
 def page_records(body: pd.Series) -> pd.Series:
     """Elements of a JSON-array body as records of text; NULL for other bodies.
@@ -127,8 +140,8 @@ def page_records(body: pd.Series) -> pd.Series:
 def metadata_total(body: pd.Series) -> pd.DataFrame:
     """``total`` of a metadata body when it is a JSON integer >= 0.
 
-    Text (``"8"``), fractional, negative, null or absent totals and non-object
-    or non-JSON bodies are invalid.
+    Text (``"8"``), fractional, negative, null or absent totals, totals over
+    ``MAX_TOTAL`` and non-object or non-JSON bodies are invalid.
     """
 
     def total(b):
@@ -141,7 +154,7 @@ def metadata_total(body: pd.Series) -> pd.DataFrame:
         if not isinstance(value, dict):
             return None
         t = value.get("total")
-        if isinstance(t, bool) or not isinstance(t, int) or t < 0 or t >= 2**63:
+        if isinstance(t, bool) or not isinstance(t, int) or not 0 <= t <= MAX_TOTAL:
             return None
         return t
 
@@ -154,9 +167,9 @@ def _dump(value) -> str:
     if isinstance(value, _Literal):
         return str(value)
     if isinstance(value, dict):
-        return "{" + ", ".join(json.dumps(k, ensure_ascii=False) + ": " + _dump(v) for k, v in value.items()) + "}"
+        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _dump(v) for k, v in value.items()) + "}"
     if isinstance(value, list):
-        return "[" + ", ".join(_dump(v) for v in value) + "]"
+        return "[" + ",".join(_dump(v) for v in value) + "]"
     return json.dumps(value, ensure_ascii=False)
 
 
@@ -165,13 +178,7 @@ def reencode_body(body: str) -> str:
 
     Number tokens keep their original text (``-4.50`` stays ``-4.50``).
     """
-    return _dump(_load(body))
-
-
-@pandas_udf(StringType())
-def unescaped_json(body: pd.Series) -> pd.Series:
-    """Bodies re-serialized with non-ASCII characters unescaped."""
-    return body.map(lambda b: None if b is None else reencode_body(b))
+    return _whole_characters(_dump(_load(body)))
 
 
 # ---------------------------------------------------------------------------
@@ -279,6 +286,33 @@ def resolve_pages(api_pages: DataFrame) -> DataFrame:
     )
 
 
+def request_log(api_meta: DataFrame, api_pages: DataFrame, tries: int = 4) -> DataFrame:
+    """Every page request of each valid run, as an extraction with retries sends them.
+
+    The recorded attempts answer: request ``n`` for a page gets attempt ``n`` of
+    the run, or nothing. A page is asked for until an answer is a JSON array,
+    at most ``tries`` times; one page's failure does not stop the others.
+    """
+    ship_package(api_pages.sparkSession)
+    answers = (
+        api_pages.groupBy("run_id", "page", F.col("attempt").alias("request"))
+        .agg(F.min_by(F.struct("http_status", "body"), "fetch_id").alias("a"))
+        .select("run_id", "page", "request", "a.http_status", F.when(F.col("a.http_status") == 200, F.col("a.body")).alias("body"))
+        .select("run_id", "page", "request", "http_status", json_array_size("body").alias("records"))
+    )
+    planned = page_plan(api_meta).withColumn("request", F.explode(F.sequence(F.lit(1), F.lit(tries))))
+    sent = planned.join(answers, ["run_id", "page", "request"], "left")
+    outcome = (
+        F.when(F.col("records").isNotNull(), "ok")
+        .when(F.col("http_status").isNull(), "network")
+        .when(F.col("http_status") != 200, "http")
+        .otherwise("invalid_json")
+    )
+    first_ok = F.min(F.when(F.col("records").isNotNull(), F.col("request"))).over(Window.partitionBy("run_id", "page"))
+    numbered = sent.withColumn("first_ok", first_ok).where(F.col("first_ok").isNull() | (F.col("request") <= F.col("first_ok")))
+    return numbered.select("run_id", "page", "request", "url", outcome.alias("outcome"), "records")
+
+
 def landed_pages(api_meta: DataFrame, api_pages: DataFrame, per_page: int = PER_PAGE) -> DataFrame:
     """The page files of the raw layer, one row per landing day and page.
 
@@ -450,3 +484,18 @@ SELECT run_id, CAST(p.page AS INTEGER) AS page,
 FROM m, LATERAL (SELECT unnest(range(1, CAST(ceil(m.total / 200.0) AS BIGINT) + 1)) AS page) p
 WHERE m.total > 0
 """
+
+REQUEST_LOG_SQL = """
+WITH plan AS (""" + PAGE_PLAN_SQL + """),
+a AS (SELECT run_id, page, attempt, http_status,
+             CASE WHEN http_status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY' THEN json_array_length(body) END AS n
+      FROM api_pages QUALIFY row_number() OVER (PARTITION BY run_id, page, attempt ORDER BY fetch_id) = 1),
+r AS (SELECT p.run_id, p.page, t.request, p.url, a.http_status, a.n,
+             min(CASE WHEN a.n IS NOT NULL THEN t.request END) OVER (PARTITION BY p.run_id, p.page) AS first_ok
+      FROM plan p CROSS JOIN (SELECT unnest([1, 2, 3, 4]) AS request) t
+      LEFT JOIN a ON a.run_id = p.run_id AND a.page = p.page AND a.attempt = t.request)
+SELECT run_id, page, request, url,
+       CASE WHEN n IS NOT NULL THEN 'ok' WHEN http_status IS NULL THEN 'network' WHEN http_status <> 200 THEN 'http'
+            ELSE 'invalid_json' END AS outcome, CAST(n AS INTEGER) AS records
+FROM r WHERE request <= coalesce(first_ok, 4)
+"""

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = (
-    "raw_breweries", "silver_breweries", "api_pages", "api_meta", "run_contexts",
+    "raw_breweries", "silver_breweries", "api_pages", "api_meta", "run_contexts", "brewery_history", "next_snapshot",
     "dim_country", "dim_state", "dim_city", "dim_brewery_type",
 )
 
