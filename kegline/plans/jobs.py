@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kegline.functions.slug import slug
+from kegline.operators import history
 from kegline.operators.aggregates import group_count, merge_partial_counts, partial_counts_by_part
 from kegline.operators.dedup import keep_most_complete
 from kegline.operators.dimensions import (
     dimension_lookup,
+    dimension_pairs,
+    dimension_upsert,
     lookup_miss_counts,
     refresh_dimension,
     refresh_stacked,
@@ -267,10 +270,11 @@ def materialize(df: DataFrame) -> DataFrame:
 def build_silver_job(spark: SparkSession, raw: DataFrame, dim_root: str, silver_root: str) -> JobReport:
     """Build silver from ``raw`` against the stored lookup tables and write it.
 
-    Each batch present is replaced whole. A day whose rows are all dropped
-    fails; an empty input writes nothing and warns.
+    Each batch present is replaced whole. Incomplete rows go to quarantine, a
+    table beside silver named ``<silver_root>_quarantine``. A day whose rows are
+    all dropped fails; an empty input writes nothing and warns.
     """
-    from kegline.sources.lake import read_dimensions, write_silver
+    from kegline.sources.lake import read_dimensions, write_quarantine, write_silver
 
     report = JobReport()
     if raw.isEmpty():
@@ -288,6 +292,8 @@ def build_silver_job(spark: SparkSession, raw: DataFrame, dim_root: str, silver_
         .join(fact.groupBy(F.col("batch").alias("run_day")).agg(F.count(F.lit(1)).alias("kept")), "run_day", "left")
         .collect()
     )
+    days = [r["run_day"] for r in per_day]
+    write_quarantine(quarantined_rows(raw, dims), days, f"{silver_root.rstrip('/')}_quarantine")
     empty_days = [r["run_day"] for r in per_day if not r["kept"]]
     if empty_days:
         raise ContractError(f"silver build: every row dropped as incomplete on {sorted(empty_days)}")
@@ -425,6 +431,100 @@ def raw_to_gold_job(spark: SparkSession, raw: DataFrame, lake_root: str, allow_e
     return report
 
 
+def one_day_job(spark: SparkSession, lake_root: str, day: str | None = None) -> JobReport:
+    """Silver and gold of one landed day, by default the newest; other batches keep their files."""
+    from kegline.sources.lake import newest_raw_day, raw_records_from_pages, read_raw_pages
+
+    root = lake_root.rstrip("/")
+    day = day or newest_raw_day(spark, f"{root}/raw")
+    if day is None:
+        return JobReport(warnings=["no raw rows: nothing written"])
+    return raw_to_gold_job(spark, raw_records_from_pages(read_raw_pages(spark, f"{root}/raw", day)), root)
+
+
+def merge_history_job(spark: SparkSession, snapshot: DataFrame, history_path: str, day: str) -> JobReport:
+    """Merge the full listing of ``day`` into the stored type-2 history.
+
+    An empty snapshot fails and leaves the history as it was; a history that
+    does not exist yet begins with the snapshot.
+    """
+    from kegline.sources.lake import path_exists, replace_table
+
+    require_rows(snapshot, f"history merge of {day}")
+    columns = ", ".join(f"{c} string" for c in ("id", "valid_from", "valid_to", *history.SCD2_ATTRIBUTES))
+    known = path_exists(spark, history_path)
+    stored = spark.read.parquet(history_path) if known else spark.createDataFrame([], columns)
+    states = history.id_states(snapshot.withColumn("run_day", F.lit(day)))
+    replace_table(history.scd2_merge(stored, states, day), history_path)
+    totals = spark.read.parquet(history_path).agg(F.count(F.lit(1)).alias("n"), F.count_if("is_current").alias("open")).first()
+    return JobReport(rows={"versions": int(totals["n"]), "open_versions": int(totals["open"])}, written=[history_path])
+
+
+def replay_quarantine_job(spark: SparkSession, lake_root: str) -> JobReport:
+    """Recover quarantined rows by mapping their unlisted keys; recount the batches they join.
+
+    Stored mappings are never changed. Quarantine is written last, so a run
+    that was interrupted can simply be repeated.
+    """
+    from kegline.sources.lake import read_dimensions, read_quarantine, read_silver, write_dimensions, write_gold, write_quarantine, write_silver
+
+    root = lake_root.rstrip("/")
+    held = materialize(read_quarantine(spark, f"{root}/silver_quarantine"))
+    days = [r["run_day"] for r in held.select("run_day").distinct().collect()]
+    if not days:
+        return JobReport(warnings=["quarantine is empty: nothing written"])
+    stored = read_dimensions(spark, f"{root}/dim")
+    # The stored table takes the place of the newer pairs, so its mappings win.
+    tables = {
+        d: materialize(dimension_pairs(held, d) if stored[d] is None else dimension_upsert(dimension_pairs(held, d), stored[d], d))
+        for d in DIMENSIONS
+    }
+    write_dimensions(tables, f"{root}/dim")
+    recovered = materialize(build_silver(held, tables))
+    touched = [r["batch"] for r in recovered.select("batch").distinct().collect()]
+    report = JobReport(rows={"held": held.count(), "recovered": recovered.count()})
+    if touched:
+        silver = read_silver(spark, f"{root}/silver", batches=touched)
+        deduped = materialize(deduplicate(recovered if silver is None else recovered.unionByName(silver)))
+        report.written = write_silver(deduped, f"{root}/silver")
+        write_gold(gold_counts(deduped), f"{root}/gold")
+    write_quarantine(quarantined_rows(held, tables), days, f"{root}/silver_quarantine")
+    return report
+
+
+def live_extraction_job(spark: SparkSession, total_url: str, pages_url: str, lake_root: str, **options) -> JobReport:
+    """Ask a live API for its total, fetch every page with retries and land the good ones.
+
+    ``options`` are those of :func:`kegline.sources.paged_api.fetch_pages`. The
+    table that ``report.failures`` names logs all requests. ``report.written``
+    lists the landed days, the signal for :func:`one_day_job`. A page that
+    failed for good fails the run by its URL, after the others have landed.
+    """
+    from kegline.sources import paged_api
+    from kegline.sources.lake import write_raw_pages
+
+    total = paged_api.fetch_total(total_url, **options)
+    if total == 0:
+        return JobReport(warnings=["the API lists no records: no pages to fetch"])
+    root = f"{lake_root.rstrip('/')}/raw"
+    report = JobReport(failures=f"{root}/_requests/{uuid.uuid4().hex}")
+    # Every action on the source fetches again, so its answers are stored first.
+    paged_api.fetch_pages(spark, pages_url, total, **options).write.parquet(report.failures)
+    pages = spark.read.parquet(report.failures)
+    landed = pages.where(F.col("status") == "ok").select(F.date_format("fetched_at", "yyyy-MM-dd").alias("run_day"), "page", "body")
+    _count_landed(write_raw_pages(landed, root), report)
+    paged_api.require_all_pages(pages)
+    return report
+
+
+def _count_landed(files: DataFrame, report: JobReport) -> None:
+    """Write the page files and note landed days, pages and records: one row per day comes back."""
+    days = files.groupBy("run_day").agg(F.count(F.lit(1)).alias("pages"), F.sum("records").alias("records")).collect()
+    report.written = sorted(r["run_day"] for r in days)
+    report.rows["pages"] = sum(r["pages"] for r in days)
+    report.rows["records"] = sum(r["records"] for r in days)
+
+
 def ingest_raw_job(spark: SparkSession, api_meta: DataFrame, api_pages: DataFrame, raw_root: str) -> JobReport:
     """Land every valid page of the recorded runs into the raw layer.
 
@@ -449,21 +549,19 @@ def ingest_raw_job(spark: SparkSession, api_meta: DataFrame, api_pages: DataFram
     report.warnings += [f"{r['failure']}: {r['n']}, listed in {report.failures}" for r in kinds.collect()]
     if plan.isEmpty():
         report.warnings.append("no pages to fetch")
-    # One aggregate row comes back; the executors write every page file on the way.
-    files = write_raw_pages(api.landed_pages(api_meta, api_pages), raw_root)
-    totals = files.agg(F.count(F.lit(1)).alias("pages"), F.sum("records").alias("records")).first()
-    report.rows["pages"] = int(totals["pages"])
-    report.rows["records"] = int(totals["records"] or 0)
+    _count_landed(write_raw_pages(api.landed_pages(api_meta, api_pages), raw_root), report)
     return report
 
 
 def api_to_gold_job(spark: SparkSession, api_meta: DataFrame, api_pages: DataFrame, lake_root: str) -> JobReport:
-    """The weekly chain: land pages, then refresh lookups, write silver and gold."""
+    """The weekly chain: land pages, then refresh lookups, write silver and gold of the landed days."""
     from kegline.sources.lake import raw_records_from_pages, read_raw_pages
 
     root = lake_root.rstrip("/")
     landing = ingest_raw_job(spark, api_meta, api_pages, f"{root}/raw")
-    raw = raw_records_from_pages(read_raw_pages(spark, f"{root}/raw"))
+    if not landing.written:
+        return landing
+    raw = raw_records_from_pages(read_raw_pages(spark, f"{root}/raw", *landing.written))
     report = raw_to_gold_job(spark, raw, root)
     report.warnings = landing.warnings + report.warnings
     report.failures = landing.failures

@@ -4,8 +4,8 @@
 splits them into at most ``max_partitions`` contiguous ranges (which bounds the
 load on the API), and fetches each range on an executor. Every page is tried
 up to ``1 + retries`` times, ``retry_wait`` seconds apart, and resolves to one
-row: the outcome after retries, the failure kind of the last failed attempt
-(``http``, ``network`` or ``invalid_json``) and the body of the success.
+row: the outcome after retries, the failure kinds of its failed attempts in order
+(``http``, ``network`` or ``invalid_json``), the body of the success and its time.
 
 The HTTP call is pluggable: option ``transport`` names a ``module:function``
 taking ``(url, timeout)`` and returning ``(status, body)``, raising
@@ -20,13 +20,17 @@ import importlib
 import json
 import math
 import time
+from datetime import datetime, timezone
 from http.client import HTTPException
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-SCHEMA = "page int, url string, attempts int, status string, last_failure string, http_status int, body string"
+SCHEMA = (
+    "page int, url string, attempts int, status string, last_failure string, http_status int, body string,"
+    " failures array<string>, fetched_at timestamp"
+)
 
 
 def urllib_transport(url: str, timeout: float) -> tuple[int, str]:
@@ -71,6 +75,34 @@ def classify(status: int | None, body: str | None) -> str | None:
         return "invalid_json"
 
 
+def request(url: str, judge, transport: str | None, timeout: float, retries: int, retry_wait: float):
+    """Ask for ``url`` until ``judge`` finds no failure: (failure kinds, last status, body or None)."""
+    fetch, failures, status = load_transport(transport), [], None
+    for attempt in range(retries + 1):
+        if attempt and retry_wait > 0:
+            time.sleep(retry_wait)
+        try:
+            status, body = fetch(url, timeout)
+        except (OSError, HTTPException):  # a truncated response is the latter
+            status, body = None, None
+        kind = judge(status, body)
+        if kind is None:
+            return failures, status, body
+        failures.append(kind)
+    return failures, status, None
+
+
+def fetch_total(url: str, transport: str | None = None, timeout: float = 30, retries: int = 3, retry_wait: float = 60, **_) -> int:
+    """Records the API lists, from its metadata; a total that is not a JSON integer >= 0 fails."""
+    failures, _, body = request(
+        url, lambda status, _: "network" if status is None else None if status == 200 else "http", transport, timeout, retries, retry_wait
+    )
+    if body is None:
+        raise RuntimeError(f"no total from {url} ({failures[-1]})")
+    content = json.loads(body)
+    return valid_total(content.get("total") if isinstance(content, dict) else None)
+
+
 class PageRange(InputPartition):
     def __init__(self, first: int, last: int):
         self.first = first
@@ -99,25 +131,14 @@ class PagedApiReader(DataSourceReader):
         return [PageRange(first, min(first + step - 1, pages)) for first in range(1, pages + 1, step)]
 
     def read(self, partition: PageRange):
-        fetch = load_transport(self.transport)
         for page in range(partition.first, partition.last + 1):
             url = page_url(self.base, page, self.per_page)
-            last_failure = None
-            status = None
-            for attempt in range(1, self.retries + 2):
-                try:
-                    status, body = fetch(url, self.timeout)
-                except (OSError, HTTPException):  # a truncated response is the latter
-                    status, body = None, None
-                kind = classify(status, body)
-                if kind is None:
-                    yield (page, url, attempt, "ok", last_failure, status, body)
-                    break
-                last_failure = kind
-                if attempt <= self.retries and self.retry_wait > 0:
-                    time.sleep(self.retry_wait)
-            else:
-                yield (page, url, self.retries + 1, "failed", last_failure, status, None)
+            failures, status, body = request(url, classify, self.transport, self.timeout, self.retries, self.retry_wait)
+            ok = body is not None
+            yield (
+                page, url, len(failures) + ok, "ok" if ok else "failed", failures[-1] if failures else None, status, body,
+                failures, datetime.now(timezone.utc),
+            )
 
 
 class PagedApiSource(DataSource):

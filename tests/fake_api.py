@@ -1,7 +1,8 @@
 """A made-up brewery API for tests: deterministic responses per page, no network.
 
 Page 2 times out on its first attempt, page 3 answers 503 once, page 4 always
-returns an HTML body with status 200, and page 5 is past the data and empty.
+returns an HTML body with status 200, and page 5 is past the data and empty. A
+URL without a page answers with the number that follows ``total-`` in it.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ def _attempt(url: str) -> int:
 
 
 def transport(url: str, timeout: float):
+    if "page=" not in url:
+        return 200, json.dumps({"total": int(url.rsplit("total-", 1)[1])})
     page = int(url.split("page=")[1].split("&")[0])
     n = _attempt(url)
     if page == 2 and n == 1:
