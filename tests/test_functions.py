@@ -12,11 +12,10 @@ from hypothesis import strategies as st
 from kegline.functions import batch_day, coerce_numeric, postal_shape, python_slug, raw_page_path, slug
 
 SLUG_CASES = [
-    (" Cervejaria São Paulo ", "cervejaria_sao_paulo"),
-    ("123@!#Teste", "123_teste"),
-    ("ÁÉÍÓÚ", "aeiou"),
-    ("A---B__C", "a_b_c"),
-    ("___Hello___", "hello"),
+    ("\tOld Mill & Sons\n", "old_mill_sons"),
+    ("Señor Öl-Bräu", "senor_ol_brau"),
+    ("24/7 Tap", "24_7_tap"),
+    ("(closed)", "closed"),
     ("Straße", "stra_e"),
     ("Łódź", "odz"),
     ("København", "k_benhavn"),

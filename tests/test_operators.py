@@ -21,11 +21,11 @@ def _dim(spark, name, pairs):
 
 def test_conform_schema(spark):
     df = spark.createDataFrame(
-        [(1, "Cervejaria A", "-23.5", "-46.6"), (2, "Brewery B", None, "invalid")],
+        [(40, "Fjord Tap", " 60.39", "5.32e0"), (41, None, "12d", "")],
         "id bigint, name string, latitude string, longitude string",
     )
     got = [tuple(r) for r in conform_schema(df).collect()]
-    assert got == [("1", "Cervejaria A", -23.5, -46.6), ("2", "Brewery B", None, None)]
+    assert got == [("40", "Fjord Tap", 60.39, 5.32), ("41", None, None, None)]
 
 
 def test_require_rows_fails_on_empty(spark):
@@ -36,31 +36,30 @@ def test_require_rows_fails_on_empty(spark):
 
 
 def test_upsert_first_wins_within_input(spark):
-    new = spark.createDataFrame(
-        [("Brasil", "BR", 1), ("United States", "US", 2), ("Brasil", "BR_ALT", 3)], "country string, n string, o int"
-    )
+    pairs = [("Perú", "late", 9), ("Perú", "early", 2), ("Perú", None, 1), (None, "lost", 0)]
+    new = spark.createDataFrame(pairs, "country string, n string, o int")
     out = refresh_dimension(None, new, "country", normalized_column="n", order="o")
-    assert sorted(tuple(r) for r in out.collect()) == [("Brasil", "BR"), ("United States", "US")]
+    assert [tuple(r) for r in out.collect()] == [("Perú", "early")]
 
 
 def test_upsert_new_wins_over_stored(spark):
-    stored = _dim(spark, "state", [("California", "CA_OLD"), ("São Paulo", "SP")])
-    new = spark.createDataFrame([("California", "CA")], "state string, m string")
+    stored = _dim(spark, "state", [("Maule", "m1"), ("Ñuble", "nb")])
+    new = spark.createDataFrame([("Maule", "m2"), ("Aysén", "ay")], "state string, m string")
     out = refresh_dimension(stored, new, "state", normalized_column="m")
-    assert sorted(tuple(r) for r in out.collect()) == [("California", "CA"), ("São Paulo", "SP")]
+    assert {r.state: r.state_norm for r in out.collect()} == {"Maule": "m2", "Ñuble": "nb", "Aysén": "ay"}
 
 
 def test_upsert_custom_normalizer_never_sees_nulls(spark):
-    new = spark.createDataFrame([("Campinas",), (None,), ("São Paulo",)], "city string")
+    new = spark.createDataFrame([("\u00a0Puerto Varas\t",), (None,), ("ÑUÑOA",), ("ÑUÑOA",)], "city string")
     out = refresh_dimension(None, new, "city", normalizer=strip_lower_underscore)
-    assert sorted(tuple(r) for r in out.collect()) == [("Campinas", "campinas"), ("São Paulo", "são_paulo")]
+    assert {r.city: r.city_norm for r in out.collect()} == {"\u00a0Puerto Varas\t": "puerto_varas", "ÑUÑOA": "ñuñoa"}
 
 
 def test_upsert_discards_stored_table_with_wrong_columns(spark):
-    stored = spark.createDataFrame([("x", "y")], "foo string, bar string")
-    new = spark.createDataFrame([("California", "CA")], "state string, m string")
+    stored = spark.createDataFrame([("Maule", 7)], "state string, code int")
+    new = spark.createDataFrame([("Aysén", "ay")], "state string, m string")
     out = refresh_dimension(stored, new, "state", normalized_column="m")
-    assert [tuple(r) for r in out.collect()] == [("California", "CA")]
+    assert [tuple(r) for r in out.collect()] == [("Aysén", "ay")]
 
 
 def test_upsert_needs_a_normalizer_or_a_column(spark):
@@ -70,33 +69,24 @@ def test_upsert_needs_a_normalizer_or_a_column(spark):
 
 
 def test_silver_build_maps_keys_and_drops_misses(spark):
-    raw = spark.createDataFrame(
-        [
-            ("2025-09-27", 3, "United States", "California", "San Francisco", "A", "micro", "111"),
-            ("2025-09-27", 3, "Brasil", "São Paulo", "Campinas", "B", "brewpub", "222"),
-            ("2025-09-27", 3, "United States", "California", "San Francisco", "C", "large", None),
-            ("2025-09-27", 12, "Brasil", "São Paulo", "Unmapped", "D", "micro", None),
-            ("2025-09-27", 12, "Brasil", "São Paulo", None, "E", "micro", None),
-        ],
-        "run_day string, page int, country string, state string, city string, name string, brewery_type string, phone string",
-    )
-    dims = {
-        "country": _dim(spark, "country", [("United States", "US"), ("Brasil", "BR")]),
-        "state": _dim(spark, "state", [("California", "CA"), ("São Paulo", "SP")]),
-        "city": _dim(spark, "city", [("San Francisco", "SF"), ("Campinas", "Campinas")]),
-        "brewery_type": _dim(spark, "brewery_type", [(t, t) for t in ("micro", "brewpub", "large")]),
-    }
-    for c in ("id", "address_1", "address_2", "address_3", "state_province", "postal_code", "longitude", "latitude", "website_url", "street"):
-        raw = raw.withColumn(c, F.lit(None).cast("string"))
-    silver = jobs.build_silver(raw, dims)
-    got = sorted((r.name, r.country, r.state, r.city, r.batch, r.part) for r in silver.collect())
-    assert got == [
-        ("A", "US", "CA", "SF", "2025-09-27", 0),
-        ("B", "BR", "SP", "Campinas", "2025-09-27", 0),
-        ("C", "US", "CA", "SF", "2025-09-27", 0),
+    place = {"country": "Chile", "state": "Maule", "city": "Talca", "brewery_type": "nano"}
+    rows = [
+        {**place, "id": "last of its part", "page": 10, "name": "Kettle"},
+        {**place, "id": "first of the next", "page": 11, "name": "Kettle", "longitude": "-71.6"},
+        {**place, "id": "no name", "page": 11},
+        {**place, "id": "two misses", "page": 12, "name": "Cask", "city": "talca", "brewery_type": None},
     ]
-    dropped = jobs.incomplete_records(raw.withColumn("pos", F.lit(0)), dims).collect()
-    assert sorted((r.name, tuple(r.missing)) for r in dropped) == [("D", ("city",)), ("E", ("city",))]
+    columns = ["id", "page", "name", *place, "address_1", "address_2", "address_3", "state_province", "postal_code",
+               "longitude", "latitude", "phone", "website_url", "street"]
+    schema = ", ".join(f"{c} {'int' if c == 'page' else 'string'}" for c in columns)
+    raw = spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], schema)
+    raw = raw.withColumns({"run_day": F.lit("2031-05-05"), "pos": F.lit(0)})
+    dims = {d: _dim(spark, d, [(v, f"{d}-key")]) for d, v in place.items()}
+    got = {r.id: (r.part, r.longitude, r.country, r.brewery_type) for r in jobs.build_silver(raw, dims).collect()}
+    keys = ("country-key", "brewery_type-key")
+    assert got == {"last of its part": (0, None, *keys), "first of the next": (10, -71.6, *keys)}
+    dropped = {r.id: r.missing for r in jobs.incomplete_records(raw, dims).collect()}
+    assert dropped == {"no name": ["name"], "two misses": ["city", "brewery_type"]}
 
 
 def test_lookup_keeps_every_row(spark):
@@ -114,16 +104,15 @@ def _silver_rows(spark, rows):
 
 
 def test_dedup_keeps_most_complete(spark):
+    place = ("cl", "maule", "talca")
     df = _silver_rows(spark, [
-        ("Brew", "US", "CA", "SF", "micro", 0, "Main st", "123", "http://a", "b1", "1", None),
-        ("Brew", "US", "CA", "SF", "micro", 1, None, None, None, "b1", "2", None),
-        ("Other", "BR", "SP", "Campinas", "brewpub", 0, "Rua X", None, None, "b1", "3", None),
-        ("BREW", "US", "CA", "SF", "micro", 1, None, None, None, "b1", "4", None),
-        ("Brew", "US", "CA", "SF", "micro", 1, "", None, None, "b1", "5", float("nan")),
-        ("Brew", "US", "CA", "SF", "micro", 0, "Main st", "123", "http://a", "b2", "6", None),
+        ("Kettle", *place, "nano", 0, None, "555", None, "w1", "a", None),
+        ("Kettle", *place, "nano", 10, "Calle 1", "555", None, "w1", "z", -35.4),
+        ("Kettle", *place, "taproom", 0, None, None, None, "w1", "t", None),
+        ("kettle", *place, "nano", 0, None, None, None, "w1", "c", None),
+        ("Kettle", *place, "nano", 0, None, None, None, "w2", "a", None),
     ])
-    kept = sorted((r.batch, r.name, r.id) for r in keep_most_complete(df).collect())
-    assert kept == [("b1", "BREW", "4"), ("b1", "Brew", "1"), ("b1", "Other", "3"), ("b2", "Brew", "6")]
+    assert sorted((r.batch, r.id) for r in keep_most_complete(df).collect()) == [("w1", "c"), ("w1", "t"), ("w1", "z"), ("w2", "a")]
 
 
 def test_dedup_empty_string_scores_and_nan_does_not(spark):
@@ -137,15 +126,11 @@ def test_dedup_empty_string_scores_and_nan_does_not(spark):
 
 
 def test_dedup_is_idempotent(spark):
-    df = _silver_rows(spark, [
-        ("Brew", "US", "CA", "SF", "micro", 0, "Main st", None, None, "b1", "1", None),
-        ("Brew", "US", "CA", "SF", "micro", 0, "Main st", None, None, "b1", "1", None),
-        ("Brew", "US", "CA", "SF", "micro", 0, None, "1", None, "b1", "2", None),
-    ])
-    once = keep_most_complete(df)
-    twice = keep_most_complete(once)
-    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
-    assert once.count() == 1
+    place = ("cl", "maule", "talca", "nano")
+    copies = [("Cask", *place, 20, None, None, "http://cask.example", "w1", "q", 0.0)] * 3
+    once = keep_most_complete(_silver_rows(spark, copies + [("Cask", *place, 0, None, None, None, "w1", "b", None)]))
+    assert [r.id for r in once.collect()] == ["q"]
+    assert keep_most_complete(once).collect() == once.collect()
 
 
 def test_gold_null_key_forms_own_group(spark):
