@@ -182,10 +182,10 @@ def pack_documents(
 
     schema = dealt.select(*own, "pieces", F.lit(0).cast("long").alias("first"), F.lit(0).cast("long").alias("place")).schema
     packed = dealt.mapInArrow(pack, schema)
-    opened = packed.select(*own, "first", "place", F.monotonically_increasing_id().alias("row"), F.explode("pieces").alias("p"))
+    opened = packed.select(*own, "first", "place", F.explode("pieces").alias("p"))
     later = F.col("p.piece") > 0
-    # Full pieces fill a sequence alone; the high bit keeps their numbers apart from the shared ones.
-    alone = F.xxhash64("first", "place", "row", "p.piece")
+    # Full pieces fill a sequence alone; negative numbers keep them apart from the shared ones.
+    alone = -1 - F.monotonically_increasing_id()
     return opened.select(
         *own, "p.piece", "p.start", "p.length", "p.ids_crc32", *(["p.ids"] if with_ids else []),
         F.when(later, alone).otherwise(F.col("first")).alias("sequence_id"),
