@@ -14,11 +14,12 @@ import os
 import tempfile
 import unicodedata
 import uuid
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
-from itertools import chain, islice
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from tokenizers.models import BPE
 
 from kegline.llm.packing import byte_letters
 from kegline.llm.text import append_columns
-from kegline.session import ship_package
+from kegline.session import ensure_checkpoint_dir, ship_package
 
 LEXICON_WORDS = 131_072
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -176,8 +177,13 @@ class Lexicon:
 
 
 def frequent_words(docs: DataFrame, definition: str, text: str = "text", limit: int = LEXICON_WORDS) -> list[bytes]:
-    """The ``limit`` most frequent words over all texts; counts are merged before they are shuffled."""
+    """The most frequent words over all texts, at most ``limit``; counts are merged before they are shuffled.
+
+    Words are taken by whole steps of frequency, each step about a tenth above
+    the next, so that only the chosen words and one row for each step leave the executors.
+    """
     ship_package(docs.sparkSession)
+    ensure_checkpoint_dir(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +205,11 @@ def frequent_words(docs: DataFrame, definition: str, text: str = "text", limit:
         yield flush()
 
     counts = docs.select(text).mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r.word) for r in counts.orderBy(F.desc("n"), "word").limit(limit).collect()]
+    stepped = counts.select("word", F.floor(8 * F.log2("n")).alias("step")).checkpoint()
+    sizes = dict(stepped.groupBy("step").count().collect())
+    steps = sorted(sizes, reverse=True)
+    room = bisect_right(list(accumulate(sizes[s] for s in steps)), limit)
+    return [bytes(r.word) for r in stepped.where(F.col("step").isin(steps[:room])).collect()]
 
 
 def publish_lexicon(docs: DataFrame, definition: str, text: str = "text", limit: int = LEXICON_WORDS) -> str:

@@ -61,12 +61,23 @@ def test_encoded_column(spark):
     assert {r.n_tokens for r in rows if r.id == 2} == {0}
 
 
+def test_frequent_words_are_taken_by_whole_steps(spark):
+    texts = ["the cat " * 9, "the dog", None, "a b c d e f"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    definition = tokenizer("word_bpe_49k.json")
+    assert sorted(bpe_lexicon.frequent_words(docs, definition, limit=8)) == [b"cat", b"the"]  # seven words occur once
+    assert len(bpe_lexicon.frequent_words(docs, definition, limit=9)) == 9
+    assert bpe_lexicon.frequent_words(docs, definition, limit=1) == [b"the"]
+    assert bpe_lexicon.frequent_words(docs.limit(0), definition) == []
+
+
 def test_packing_is_complete_and_tight(spark):
     texts = [None, "", "word " * 3000, *(f"some words {k} " * (k % 40) for k in range(300))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     rows = packing.pack_documents(docs, tokenizer("byte_bpe_50k.json"), 2).toPandas()
     for _, own in rows.sort_values("offset").groupby("sequence_id"):
         assert (own.offset == own.length.cumsum() - own.length).all() and own.length.sum() <= 1024
+    assert (rows[rows.piece > 0].sequence_id < 0).all() and (rows[rows.piece == 0].sequence_id >= 0).all()
     assert rows.sequence_id.nunique() <= -(-rows.length.sum() // 1024) + 2
     library = Tokenizer.from_str(tokenizer("byte_bpe_50k.json"))
     for key, own in rows.sort_values("piece").groupby("doc_id"):
