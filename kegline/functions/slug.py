@@ -37,15 +37,6 @@ from pyspark.sql import functions as F
 _NON_ALNUM_RUN = re.compile(r"[^a-z0-9]+")
 
 
-def python_slug(value: str | None) -> str | None:
-    """Plain-Python slug, the definition the Spark expression implements."""
-    if value is None:
-        return None
-    text = unicodedata.normalize("NFKD", value.strip().lower())
-    text = "".join(ch for ch in text if unicodedata.combining(ch) == 0)
-    return _NON_ALNUM_RUN.sub("_", text).strip("_")
-
-
 def _char_image(ch: str) -> str:
     """What one code point becomes, with every non-alphanumeric run as ``_``."""
     decomposed = unicodedata.normalize("NFKD", ch.lower())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kegline.functions.slug import slug
 from kegline.functions.text import cast_text, coerce_numeric, is_blank, parses_as_number
-from kegline.spec import API_FIELDS, COORDINATES, DIMENSIONS, IDENTITY
+from kegline.spec import API_FIELDS, COORDINATES, IDENTITY
 
 
 class ContractError(ValueError):
@@ -54,12 +54,6 @@ def drop_incomplete(df: DataFrame, identity: Sequence[str] = IDENTITY) -> DataFr
     return df.dropna(subset=list(identity))
 
 
-def missing_identity_fields(identity: Sequence[str] = IDENTITY) -> Column:
-    """Names of the identity fields that are NULL, in identity order."""
-    names = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in identity])
-    return F.filter(names, lambda x: x.isNotNull())
-
-
 def null_rate_report(raw: DataFrame, fields: Sequence[str] = API_FIELDS) -> DataFrame:
     """Per run day and field: rows, nulls, blanks and fill rate.
 
@@ -182,11 +176,6 @@ def is_incomplete_raw(identity: Sequence[str] = IDENTITY) -> Column:
     return cond
 
 
-def key_slugs(df: DataFrame, dims: Sequence[str] = DIMENSIONS) -> DataFrame:
-    """Replace each key column by its slug."""
-    return df.withColumns({d: slug(d) for d in dims})
-
-
 # Reference SQL (DuckDB dialect, tables as views under their names) for tests.
 
 COUNTRY_WRITE_STATS_SQL = """

@@ -12,7 +12,7 @@ from zoneinfo import ZoneInfo
 import pytest
 
 from kegline import queries
-from kegline.functions.slug import python_slug
+from tests.slug_definition import python_slug
 from tests.conftest import as_multiset
 
 

@@ -9,7 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kegline.functions import batch_day, coerce_numeric, postal_shape, python_slug, raw_page_path, slug
+from kegline.functions import batch_day, coerce_numeric, postal_shape, raw_page_path, slug
+from tests.slug_definition import python_slug
 
 SLUG_CASES = [
     ("\tOld Mill & Sons\n", "old_mill_sons"),
