@@ -20,7 +20,8 @@ from pyspark.ml.functions import vector_to_array
 
 from kegline.functions.slug import slug
 
-NUM_FEATURES = 1 << 18
+#: The fitted model holds this many numbers for each type on the driver.
+NUM_FEATURES = 1 << 14
 
 
 def record_tokens() -> Column:
