@@ -136,6 +136,10 @@ def page_records(body: pd.Series) -> pd.Series:
     return body.map(convert)
 
 
+# Keeps Spark from repeating the parse for each filter it derives from its result.
+page_records = page_records.asNondeterministic()
+
+
 @pandas_udf(StructType([StructField("valid", BooleanType()), StructField("total", LongType())]))
 def metadata_total(body: pd.Series) -> pd.DataFrame:
     """``total`` of a metadata body when it is a JSON integer >= 0.
@@ -349,7 +353,7 @@ def landed_pages(api_meta: DataFrame, api_pages: DataFrame, per_page: int = PER_
         F.col("w.fetch_id").alias("fetch_id"),
         F.col("w.fetched_at").alias("fetched_at"),
     )
-    bodies = api_pages.select("fetch_id", "body")
+    bodies = api_pages.where(F.col("http_status") == 200).select("fetch_id", "body")
     return winners.join(bodies, "fetch_id").select("run_day", "page", "run_id", "fetch_id", "fetched_at", "body")
 
 
@@ -435,18 +439,21 @@ def schema_drift_report(api_pages: DataFrame, expected: tuple[str, ...] = API_FI
     )
     ok = ok.where(F.col("records").isNotNull() & F.forall("records", lambda r: r["keys"].isNotNull()))
     objects = ok.select("run_day", F.explode("records").alias("r")).select("run_day", F.col("r.keys").alias("keys"))
-    per_day = objects.groupBy("run_day").agg(F.count(F.lit(1)).alias("objects"))
-    expected_keys = F.array(*[F.lit(k) for k in expected])
-    keys = objects.select("run_day", F.explode(F.array_union(F.array_distinct("keys"), F.array())).alias("key_name"))
-    present = keys.groupBy("run_day", "key_name").agg(F.count(F.lit(1)).alias("present"))
-    all_keys = per_day.select("run_day", F.explode(expected_keys).alias("key_name"))
-    candidates = present.join(all_keys, ["run_day", "key_name"], "full_outer").join(per_day, "run_day")
-    out = candidates.select(
+    # Every object also counts under the expected keys it lacks, so these have a row for each object of the day.
+    seen = F.transform(
+        F.array_union("keys", F.array(*map(F.lit, expected))),
+        lambda k: F.struct(k.alias("key_name"), F.array_contains("keys", k).cast("long").alias("present")),
+    )
+    counts = objects.select("run_day", F.explode(seen).alias("k")).groupBy("run_day", "k.key_name").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("k.present").alias("present")
+    )
+    objects_of_day = F.max("n").over(Window.partitionBy("run_day"))
+    out = counts.select(
         "run_day",
         "key_name",
-        F.array_contains(expected_keys, F.col("key_name")).alias("expected"),
-        F.coalesce(F.col("present"), F.lit(0)).cast("long").alias("present"),
-        (F.col("objects") - F.coalesce(F.col("present"), F.lit(0))).cast("long").alias("absent"),
+        F.col("key_name").isin(*expected).alias("expected"),
+        "present",
+        (objects_of_day - F.col("present")).alias("absent"),
     )
     return out.where((~F.col("expected") & (F.col("present") > 0)) | (F.col("expected") & (F.col("absent") > 0)))
 
