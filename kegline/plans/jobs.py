@@ -358,10 +358,11 @@ def build_gold_job(spark: SparkSession, silver_root: str, gold_root: str, batch:
 def _silver_stage(spark: SparkSession, raw: DataFrame, root: str, report: JobReport, allow_empty_days: bool) -> DataFrame:
     """Refresh lookups, build and deduplicate silver, write it; return the deduplicated rows.
 
+    Incomplete rows are set aside in ``<root>/silver_quarantine``.
     A day whose rows are all incomplete would leave its old batch in place, so
     it fails by name unless ``allow_empty_days``.
     """
-    from kegline.sources.lake import read_dimensions, write_dimensions, write_silver
+    from kegline.sources.lake import read_dimensions, write_dimensions, write_quarantine, write_silver
 
     stored = read_dimensions(spark, f"{root}/dim")
     stacked = materialize(refresh_stacked(raw, stored))
@@ -371,17 +372,17 @@ def _silver_stage(spark: SparkSession, raw: DataFrame, root: str, report: JobRep
     report.rows.update({f"dim_{d}": n for d, n in written.items()})
     # After the refresh every non-null key maps to its slug, so only NULL keys miss.
     totals = raw.agg(
-        F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(d).isNull()).alias(d) for d in DIMENSIONS]
+        F.count(F.lit(1)).alias("rows"), F.count_if(~is_incomplete_raw()).alias("complete"),
+        *[F.count_if(F.col(d).isNull()).alias(d) for d in DIMENSIONS],
     ).first()
     report.rows.update({f"misses_{d}": int(totals[d]) for d in DIMENSIONS})
-    fact = materialize(build_silver_with_slugs(raw))
-    deduped = materialize(deduplicate(fact))
-    days = raw.select(F.col("run_day").alias("batch")).distinct().join(deduped.select("batch").distinct(), "batch", "left_anti")
-    empty = sorted(r["batch"] for r in days.collect())
+    deduped = materialize(deduplicate(build_silver_with_slugs(raw)))
+    days = {r["run_day"] for r in raw.select("run_day").distinct().collect()}
+    write_quarantine(raw.where(is_incomplete_raw()), sorted(days), f"{root}/silver_quarantine")
+    empty = sorted(days - {r["batch"] for r in deduped.select("batch").distinct().collect()})
     if empty and not allow_empty_days:
         raise ContractError(f"silver build: every row dropped as incomplete on {empty}")
-    rows_in = int(totals["rows"])
-    kept_rows = fact.count()
+    rows_in, kept_rows = int(totals["rows"]), int(totals["complete"])
     kept = deduped.count()
     report.rows.update(
         {"rows_in": rows_in, "dropped_incomplete": rows_in - kept_rows, "duplicates_removed": kept_rows - kept, "rows_kept": kept}

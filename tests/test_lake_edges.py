@@ -29,6 +29,7 @@ def test_rerun_with_only_incomplete_rows_fails_by_day(spark, scratch_dir):
         with pytest.raises(ContractError, match="2026-03-02"):
             job(spark, dropped, scratch_dir)
     assert jobs.raw_to_gold_job(spark, dropped, scratch_dir, allow_empty_days=True).rows["rows_kept"] == 0
+    assert [r.id for r in lake.read_quarantine(spark, f"{scratch_dir}/silver_quarantine").collect()] == ["a1"]
 
 
 def test_numeric_looking_state_stays_text(spark, scratch_dir):
