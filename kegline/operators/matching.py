@@ -15,7 +15,8 @@ website, postal code, address, coordinate distance) and a logistic
 regression is fitted with Spark ML. Candidate pairs to score are the star
 edges of shared link keys (each id with the smallest id sharing its phone,
 website, slugged name and city, or slugged address and postal code), never
-all pairs of a group.
+all pairs of a group. A phone or website may belong to many breweries, so ids
+that also share their name's first word have a star of their own.
 """
 
 from __future__ import annotations
@@ -133,9 +134,13 @@ def match_score(model: PipelineModel, pairs: DataFrame) -> DataFrame:
 def candidate_pairs(raw: DataFrame) -> DataFrame:
     """Latest listings of id pairs that share a link key, as star edges (smaller id first)."""
     latest = latest_versions(record_versions(raw))
+    word = F.get("name_tokens", F.lit(0))
+    phone, website = F.concat(F.lit("p:"), F.col("phone")), F.concat(F.lit("w:"), F.col("website"))
     keys = F.array(
-        F.when(F.col("phone").isNotNull(), F.concat(F.lit("p:"), F.col("phone"))),
-        F.when(F.col("website").isNotNull(), F.concat(F.lit("w:"), F.col("website"))),
+        phone,
+        website,
+        F.concat(phone, F.lit("|"), word),
+        F.concat(website, F.lit("|"), word),
         F.when((F.col("name_slug") != "") & F.col("city").isNotNull(), F.concat_ws("|", F.lit("n"), F.col("name_slug"), F.col("city"))),
         F.when((F.col("address") != "") & F.col("postal").isNotNull(), F.concat_ws("|", F.lit("a"), F.col("address"), F.col("postal"))),
     )

@@ -32,3 +32,11 @@ def test_scores_rank_shared_evidence_above_strangers(spark):
     raw = spark.createDataFrame(rows, cols)
     scores = {(r.id_a, r.id_b): r.score for r in matching.duplicate_match_model(raw).collect()}
     assert scores[("a1", "a2")] > scores[("a1", "z")]
+
+
+def test_ids_meet_past_an_unlike_first_id_of_their_phone(spark):
+    # Made-up listings: three breweries at one shared phone, two of them alike.
+    fields = ("id", "run_day", *matching.RECORD_FIELDS)
+    rows = [{"id": i, "run_day": "2026-03-02", "name": n, "phone": "555 010 0200"} for i, n in (("a", "Zinc Bar"), ("b", "Amber Ales"), ("c", "Amber Ale Co"))]
+    raw = spark.createDataFrame([tuple(r.get(f) for f in fields) for r in rows], ", ".join(f"{f} string" for f in fields))
+    assert {(r.id_a, r.id_b) for r in matching.candidate_pairs(raw).collect()} == {("a", "b"), ("a", "c"), ("b", "c")}
