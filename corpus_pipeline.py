@@ -46,8 +46,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in training sequences of fixed length."""
-    return packing.pack_documents(docs.select("doc_id", "text"), tokenizer("byte_bpe_50k.json"), END_ID, with_ids=False)
+    """Place the token ids of every document in training sequences of fixed length."""
+    return packing.pack_documents(docs.select("doc_id", "text"), tokenizer("byte_bpe_50k.json"), END_ID)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -1,7 +1,8 @@
 """Pack tokenized documents into fixed-length training sequences.
 
 Only lengths decide a packing, so tokens are produced once where the text is
-read and short rows of lengths are dealt to packing tasks. In a task, pieces
+read and short rows of lengths are dealt to packing tasks. Where the token ids
+are wanted, they are stored once and joined to their places. In a task, pieces
 are placed from long to short. Each goes where, among the open sequences that
 can take it, the sum over all residual gaps of the squared count of open
 sequences with that gap becomes smallest; a new sequence opens only when no
@@ -11,6 +12,8 @@ open one has room.
 from __future__ import annotations
 
 import json
+import os
+import uuid
 from array import array
 from collections.abc import Iterator
 from functools import cache
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kegline.llm.text import append_columns
+from kegline.session import ensure_checkpoint_dir
 
 CAPACITY = 1024
 DOCS_PER_TASK = 16_384
@@ -155,14 +159,19 @@ def pack_documents(
     ``definition`` is the JSON of a byte-level BPE tokenizer; ``end_id`` follows
     every document. Documents longer than ``capacity`` are cut. The columns of
     ``docs`` but the text come along, except those named like a result column.
-    ``with_ids`` adds the token ids. A null text is an empty document, equal rows are packed
+    ``with_ids`` adds the token ids, which are kept in the shared checkpoint folder meanwhile. A null text is an empty document, equal rows are packed
     each on its own, and an empty table gives no rows.
     """
     added = ["pieces", "piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset"]
     own = [c for c in docs.columns if c != text and c not in added]
     tasks = max(1, -(-docs.count() // DOCS_PER_TASK))
     rows = tokenize(docs.select(*own, text), definition, end_id, text, capacity, with_ids)
-    dealt = rows.withColumn("short", F.element_at("pieces", 1)["length"]).repartition(tasks)
+    carried = [*own, "pieces"]
+    if with_ids:
+        path = os.path.join(ensure_checkpoint_dir(docs.sparkSession), f"tokens-{uuid.uuid4().hex}")
+        rows.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+        rows, carried = docs.sparkSession.read.parquet(path), ["_row"]
+    dealt = rows.select(*carried, F.element_at("pieces", 1)["length"].alias("short")).repartition(tasks)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
@@ -175,13 +184,15 @@ def pack_documents(
         for b in held:
             part = slice(at, at + b.num_rows)
             at += b.num_rows
-            columns = [b.column(n) for n in [*own, "pieces"]]
+            columns = [b.column(n) for n in carried]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(base + sequence[part]), pa.array(offset[part])], [*own, "pieces", "first", "place"]
+                [*columns, pa.array(base + sequence[part]), pa.array(offset[part])], [*carried, "first", "place"]
             )
 
-    schema = dealt.select(*own, "pieces", F.lit(0).cast("long").alias("first"), F.lit(0).cast("long").alias("place")).schema
+    schema = dealt.select(*carried, F.lit(0).cast("long").alias("first"), F.lit(0).cast("long").alias("place")).schema
     packed = dealt.mapInArrow(pack, schema)
+    if with_ids:
+        packed = rows.join(packed, "_row")
     opened = packed.select(*own, "first", "place", F.explode("pieces").alias("p"))
     later = F.col("p.piece") > 0
     # Full pieces fill a sequence alone; negative numbers keep them apart from the shared ones.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from kegline.llm import language_id, queries
@@ -40,3 +41,9 @@ def test_pipeline(spark, tables):
     docs = read_table(spark, tables, "documents").count()
     assert 0.5 * docs < packed.select("doc_id").distinct().count() < docs
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 1024").isEmpty()
+    # Sequences can be put together from the result alone.
+    assert packed.where("ids is null or size(ids) <> length").isEmpty()
+    library = Tokenizer.from_str(queries.tokenizer("byte_bpe_50k.json"))
+    assert packed.where("piece = 0 and ids[length - 1] = 2").count() > 0
+    text = library.decode(packed.where("piece = 0 and length > 50").first().ids)
+    assert len(text.split()) > 10
