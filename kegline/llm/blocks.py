@@ -2,7 +2,9 @@
 
 A group larger than a block is cut into blocks, and each pair of blocks becomes
 a piece of work of its own. So no task ever holds a whole large group, and no
-pair of rows is written out unless the comparison reports it.
+pair of rows is written out unless the comparison reports it. Within a task,
+blocks meet in tiles of a few hundred rows, so matrices over pairs of rows stay
+small however large the group is.
 """
 
 from __future__ import annotations
@@ -14,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kegline.llm.components import roots
 from kegline.session import ship_package
 
 ROWS = 128
+TILE = 256
 BLOCKS = 32
 WEIGHT = 4_000_000
 SPREAD = 8
@@ -86,13 +90,25 @@ def complete(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.
         yield pa.Table.from_batches(rest).combine_chunks()
 
 
-def link_matrix(cross: np.ndarray, same: bool) -> np.ndarray:
-    """The symmetric link matrix over both sides, from the links between them."""
-    if same:
-        linked = cross | cross.T
-        np.fill_diagonal(linked, False)
-        return linked
-    a, b = cross.shape
-    linked = np.zeros((a + b, a + b), dtype=bool)
-    linked[:a, a:], linked[a:, :a] = cross, cross.T
-    return linked
+def tiled_roots(a: slice, b: slice, links: Callable[[slice, slice], np.ndarray], every: bool = False) -> np.ndarray:
+    """For each row from the start of ``a`` to the end of ``b``, the first row of its component, counted from that start.
+
+    ``links`` tells which rows of one tile are linked with which of another. Tiles
+    that already lie in one component are passed over, unless ``every`` pair is wanted.
+    """
+    label = np.arange(b.stop - a.start)
+    for i in range(a.start, a.stop, TILE):
+        for j in range(i if a == b else b.start, b.stop, TILE):
+            one, two = slice(i, min(i + TILE, a.stop)), slice(j, min(j + TILE, b.stop))
+            left, right = (label[t.start - a.start : t.stop - a.start] for t in (one, two))
+            if not every and (left == left[0]).all() and (right == left[0]).all():
+                continue
+            x, y = np.nonzero(links(one, two))
+            if len(x):
+                names, at = np.unique(np.concatenate([left, right]), return_inverse=True)
+                linked = np.zeros((len(names), len(names)), dtype=bool)
+                linked[at[x], at[len(left) + y]] = True
+                moved = np.arange(len(label))
+                moved[names] = names[roots(linked | linked.T)]
+                label = moved[label]
+    return label

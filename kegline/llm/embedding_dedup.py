@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kegline.llm.blocks import Compare, compare_groups, link_matrix
-from kegline.llm.components import components, roots
+from kegline.llm.blocks import Compare, compare_groups, tiled_roots
+from kegline.llm.components import components
 from kegline.llm.text import append_columns
 from kegline.session import ensure_checkpoint_dir
 
@@ -37,19 +37,25 @@ def by_cosine(least: float):
         size = np.sqrt((vectors**2).sum(axis=1))
 
         def compare(_: pa.Table, a: slice, b: slice) -> pa.Table | None:
-            cross = (vectors[a] @ vectors[b].T) / (size[a][:, None] * size[b][None, :]) >= least
-            if not cross.any():
-                return None
-            whole = link_matrix(cross, a == b)
-            names = ids[a] if a == b else np.concatenate([ids[a], ids[b]])
-            root = roots(whole)
-            for earlier in range(int(table_of[a.start])):
-                cross &= signs[a, earlier][:, None] != signs[b, earlier][None, :]
-            first = link_matrix(cross, a == b)
-            weight = copies[a] if a == b else np.concatenate([copies[a], copies[b]])
-            n = first @ weight
+            n = np.zeros(b.stop - a.start, dtype=np.int64)
+
+            def links(one: slice, two: slice) -> np.ndarray:
+                cross = (vectors[one] @ vectors[two].T) / (size[one][:, None] * size[two][None, :]) >= least
+                if one == two:
+                    cross |= cross.T
+                    np.fill_diagonal(cross, False)
+                if cross.any():
+                    first = cross.copy()
+                    for earlier in range(int(table_of[a.start])):
+                        first &= signs[one, earlier][:, None] != signs[two, earlier][None, :]
+                    n[one.start - a.start : one.stop - a.start] += first @ copies[two]
+                    if one != two:
+                        n[two.start - a.start : two.stop - a.start] += copies[one] @ first
+                return cross
+
+            root, names = tiled_roots(a, b, links, every=True), ids[a.start : b.stop]
             use = np.flatnonzero((n > 0) | (root != np.arange(len(root))))
-            return pa.table({"src": names[use], "dst": names[root[use]], "n": n[use].astype(np.int64)})
+            return pa.table({"src": names[use], "dst": names[root[use]], "n": n[use]}) if len(use) else None
 
         return compare
 

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kegline.llm.blocks import Compare, compare_groups, link_matrix
-from kegline.llm.components import components, roots
+from kegline.llm.blocks import Compare, compare_groups, tiled_roots
+from kegline.llm.components import components
 from kegline.llm.text import append_columns, mix, texts, word_hashes
 from kegline.session import ensure_checkpoint_dir
 
@@ -76,11 +76,11 @@ def likely(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray,
     return possible & (log_likelihood(similarity + 1e-3) >= log_likelihood(similarity - 1e-3))
 
 
-def edges(ids: np.ndarray, linked: np.ndarray) -> pa.Table | None:
-    """A spanning set of links: every row with the first row of its component."""
-    root = roots(linked)
+def edges(ids: np.ndarray, a: slice, b: slice, links: Callable[[slice, slice], np.ndarray]) -> pa.Table | None:
+    """A spanning set of the links between two row ranges: every row with the first row of its component."""
+    root, names = tiled_roots(a, b, links), ids[a.start : b.stop]
     own = np.flatnonzero(root != np.arange(len(root)))
-    return pa.table({"src": ids[own], "dst": ids[root[own]]}) if len(own) else None
+    return pa.table({"src": names[own], "dst": names[root[own]]}) if len(own) else None
 
 
 def by_sketch(similarity: float) -> Callable[[pa.Table], Compare]:
@@ -90,11 +90,10 @@ def by_sketch(similarity: float) -> Callable[[pa.Table], Compare]:
         ids, size = table["id"].to_numpy(), table["n"].to_numpy().astype(np.float64)
         sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint16).reshape(-1, REGISTERS)
 
-        def compare(_: pa.Table, a: slice, b: slice) -> pa.Table | None:
-            cross = likely(sketch[a], sketch[b], size[a], size[b], similarity)
-            return edges(ids[a] if a == b else np.concatenate([ids[a], ids[b]]), link_matrix(cross, a == b))
+        def links(a: slice, b: slice) -> np.ndarray:
+            return likely(sketch[a], sketch[b], size[a], size[b], similarity)
 
-        return compare
+        return lambda _, a, b: edges(ids, a, b, links)
 
     return prepare
 
@@ -107,15 +106,14 @@ def by_sets(percent: int) -> Callable[[pa.Table], Compare]:
         column = table["hashes"].combine_chunks()
         offsets, values = column.offsets.to_numpy(), column.values.to_numpy()
 
-        def compare(_: pa.Table, a: slice, b: slice) -> pa.Table | None:
+        def links(a: slice, b: slice) -> np.ndarray:
             sides = [values[offsets[s.start] : offsets[s.stop]] for s in (a, b)]
             sizes = [np.diff(offsets[s.start : s.stop + 1]).astype(np.int64) for s in (a, b)]
             shared = common(sides, sizes)
             union = sizes[0][:, None] + sizes[1][None, :] - shared
-            cross = 100 * shared >= percent * union
-            return edges(ids[a] if a == b else np.concatenate([ids[a], ids[b]]), link_matrix(cross, a == b))
+            return 100 * shared >= percent * union
 
-        return compare
+        return lambda _, a, b: edges(ids, a, b, links)
 
     return prepare
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kegline.llm import embedding_dedup, metric_search, near_dedup
@@ -80,3 +83,29 @@ def test_near_duplicate_vectors_equal_comparing_all(spark):
     found = found.sort_values("vec_id")
     assert found.n_links.tolist() == [*linked.sum(axis=1).tolist(), 0, 0, 0, 0]
     assert found.component_id.tolist() == [*roots(linked).tolist(), 900, 901, 902, 903]
+
+
+def test_large_groups_are_compared_in_little_memory():
+    random = np.random.default_rng(4)
+    n = 3000
+    kinds = np.arange(n) % 1500  # every row has one copy, far away
+    sketches = random.integers(0, 60000, size=(1500, near_dedup.REGISTERS), dtype=np.uint16)[kinds]
+    vectors = random.standard_normal((1500, 16)).astype(np.float32)[kinds]
+    ids = pa.array(np.arange(n))
+    texts = pa.table({"id": ids, "n": pa.array(np.full(n, 100)), "sketch": pa.array([s.tobytes() for s in sketches], pa.binary())})
+    sets = pa.table({"id": ids, "hashes": pa.array([[int(k)] for k in kinds], pa.list_(pa.int64()))})
+    points = pa.table({
+        "id": ids, "table": pa.array(np.zeros(n, dtype=np.int64)), "copies": pa.array(np.ones(n, dtype=np.int64)),
+        "vector": pa.array(vectors.tolist(), pa.list_(pa.float32())), "sides": pa.array([[0]] * n, pa.list_(pa.int64())),
+    })
+    cases = [(near_dedup.by_sketch(0.65), texts), (near_dedup.by_sets(80), sets), (embedding_dedup.by_cosine(0.9999), points)]
+    for prepare, table in cases:
+        for a, b in [(slice(0, n), slice(0, n)), (slice(0, 1500), slice(1500, n))]:
+            compare = prepare(table)
+            tracemalloc.start()
+            found = compare(table, a, b).to_pydict()
+            peak = tracemalloc.get_traced_memory()[1]
+            tracemalloc.stop()
+            assert {(s, d) for s, d in zip(found["src"], found["dst"], strict=True) if s != d} == {(k + 1500, k) for k in range(1500)}
+            assert set(found.get("n", [1])) == {1}
+            assert peak < 60_000_000
