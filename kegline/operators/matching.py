@@ -12,11 +12,13 @@ Training pairs come from the data itself, without hand labels:
 Pairs are described by similarity features computed with built-in functions
 (slug equality, edit-distance and token overlap of names, phone digits,
 website, postal code, address, coordinate distance) and a logistic
-regression is fitted with Spark ML. Candidate pairs to score are the star
-edges of shared link keys (each id with the smallest id sharing its phone,
-website, slugged name and city, or slugged address and postal code), never
-all pairs of a group. A phone or website may belong to many breweries, so ids
-that also share their name's first word have a star of their own.
+regression is fitted with Spark ML. Candidates are all pairs of ids that share
+a link key: a phone, a website, the slugged name and city, or the slugged
+address and postal code. The ids of a common key are cut into blocks that meet
+in separate tasks, where pairs are scored as they are made. Written out are the
+likely matches, and each id's pair with the smallest id of its key, likely or not.
+A phone or website may belong to many breweries, so with the name's first word it
+is a key of its own.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 
 from kegline.functions.slug import slug
 from kegline.functions.text import coerce_numeric, phone_digits
+from kegline.session import ensure_checkpoint_dir
 
 RECORD_FIELDS = ("name", "city", "state", "country", "postal_code", "address_1", "phone", "website_url", "latitude", "longitude")
 
@@ -38,6 +41,10 @@ FEATURES = (
     "same_phone", "same_website", "same_postal", "same_address", "near", "far",
 )
 
+#: Ids in a block of one key, the most blocks of a key, and the score from which a pair is a likely match.
+BLOCK_IDS, MOST_BLOCKS = 256, 64
+LIKELY = 0.5
+
 
 def record_versions(raw: DataFrame) -> DataFrame:
     """Distinct listings per id with their normalized comparison fields and last day."""
@@ -132,8 +139,13 @@ def match_score(model: PipelineModel, pairs: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(raw: DataFrame) -> DataFrame:
-    """Latest listings of id pairs that share a link key, as star edges (smaller id first)."""
-    latest = latest_versions(record_versions(raw))
+    """Latest listings of all id pairs that share a link key, smaller id first, once for each key.
+
+    ``star`` marks pairs with the smallest id of the key.
+    """
+    # Stored, so that the listings are reduced once for both sides.
+    ensure_checkpoint_dir(raw.sparkSession)
+    latest = latest_versions(record_versions(raw)).checkpoint()
     word = F.get("name_tokens", F.lit(0))
     phone, website = F.concat(F.lit("p:"), F.col("phone")), F.concat(F.lit("w:"), F.col("website"))
     keys = F.array(
@@ -144,21 +156,33 @@ def candidate_pairs(raw: DataFrame) -> DataFrame:
         F.when((F.col("name_slug") != "") & F.col("city").isNotNull(), F.concat_ws("|", F.lit("n"), F.col("name_slug"), F.col("city"))),
         F.when((F.col("address") != "") & F.col("postal").isNotNull(), F.concat_ws("|", F.lit("a"), F.col("address"), F.col("postal"))),
     )
-    memberships = latest.select("id", F.explode(keys).alias("key")).where(F.col("key").isNotNull()).distinct()
-    anchors = memberships.groupBy("key").agg(F.min("id").alias("anchor"))
-    edges = memberships.join(anchors, "key").where(F.col("id") != F.col("anchor")).select(
-        F.col("anchor").alias("id_a"), F.col("id").alias("id_b")
-    ).distinct()
-    with_a = edges.join(latest.select(*[F.col(c).alias(f"a_{c}") for c in latest.columns]), F.col("id_a") == F.col("a_id"))
-    both = with_a.join(latest.select(*[F.col(c).alias(f"b_{c}") for c in latest.columns]), F.col("id_b") == F.col("b_id"))
-    return pair_features(both)
+    members = latest.where("id is not null").withColumn("key", F.explode(keys)).where("key is not null")
+    sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("anchor")).where("n > 1")
+    blocks = F.least(F.ceil(F.col("n") / BLOCK_IDS), F.lit(MOST_BLOCKS)).cast("int")
+    placed = members.join(sizes.select("key", "anchor", blocks.alias("blocks")), "key").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    # A block is the lower side towards itself and all later blocks, and the higher side towards the earlier ones.
+    lower = placed.withColumn("low", F.col("own")).withColumn("high", F.explode(F.sequence("own", F.col("blocks") - 1)))
+    higher = placed.withColumn("high", F.col("own")).withColumn("low", F.explode(F.sequence(F.lit(0), "own")))
+    place = ["key", "low", "high"]
+    met = _pair(
+        lower.select(*latest.columns, *place, "anchor"), higher.select(*latest.columns, *place),
+        lambda a, b: (a["a_key"] == b["b_key"]) & (a["a_low"] == b["b_low"]) & (a["a_high"] == b["b_high"])
+        & ((a["a_low"] < a["a_high"]) | (a["a_id"] < b["b_id"])),
+    )
+    # The features are the same from both sides, so only the ids need an order.
+    pairs = met.withColumn("id_a", F.least("a_id", "b_id")).withColumn("id_b", F.greatest("a_id", "b_id"))
+    return pair_features(pairs.withColumn("star", F.col("id_a") == F.col("a_anchor")))
 
 
 def duplicate_match_model(raw: DataFrame) -> DataFrame:
-    """Scored candidate pairs of different ids: ``id_a, id_b, score`` and the evidence."""
+    """Scored pairs of different ids: ``id_a, id_b, score`` and the evidence.
+
+    Holds every likely match among ids that share a link key, and each id's pair
+    with the smallest id of the key.
+    """
     model = fit_matcher(training_pairs(raw))
-    scored = match_score(model, candidate_pairs(raw))
-    return scored.select("id_a", "id_b", "score", *FEATURES)
+    scored = match_score(model, candidate_pairs(raw)).where(F.col("star") | (F.col("score") >= LIKELY))
+    return scored.select("id_a", "id_b", "score", *FEATURES).dropDuplicates(["id_a", "id_b"])
 
 
 def held_out_auc(raw: DataFrame, folds: int = 5) -> float:

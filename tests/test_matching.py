@@ -40,3 +40,26 @@ def test_ids_meet_past_an_unlike_first_id_of_their_phone(spark):
     rows = [{"id": i, "run_day": "2026-03-02", "name": n, "phone": "555 010 0200"} for i, n in (("a", "Zinc Bar"), ("b", "Amber Ales"), ("c", "Amber Ale Co"))]
     raw = spark.createDataFrame([tuple(r.get(f) for f in fields) for r in rows], ", ".join(f"{f} string" for f in fields))
     assert {(r.id_a, r.id_b) for r in matching.candidate_pairs(raw).collect()} == {("a", "b"), ("a", "c"), ("b", "c")}
+
+
+def test_every_pair_of_a_key_meets_once(spark, monkeypatch):
+    # Made-up listings: forty ids of one name and city, cut into several blocks.
+    monkeypatch.setattr(matching, "BLOCK_IDS", 8)
+    fields = ("id", "run_day", *matching.RECORD_FIELDS)
+    ids = [f"id{k:02d}" for k in range(40)]
+    rows = [{"id": i, "run_day": "2026-03-02", "name": "Hop House", "city": "Ostmark"} for i in ids]
+    raw = spark.createDataFrame([tuple(r.get(f) for f in fields) for r in rows], ", ".join(f"{f} string" for f in fields))
+    found = [(r.id_a, r.id_b) for r in matching.candidate_pairs(raw).select("id_a", "id_b").collect()]
+    assert sorted(found) == [(a, b) for a in ids for b in ids if a < b]
+
+
+def test_likely_matches_need_not_include_the_first_id(spark, data_root):
+    # Made-up listings added to the stored ones: three ids of one name and city, of which the later two share the rest.
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "raw_breweries.parquet"))
+    same = {"name": "Hop House", "city": "Ostmark", "state": "S", "country": "C", "run_day": "2026-03-02"}
+    rest = {"phone": "5550100200", "address_1": "1 Rua", "postal_code": "11111"}
+    rows = [same | {"id": "~a", "phone": "5550100999"}, same | rest | {"id": "~b"}, same | rest | {"id": "~c"}]
+    fields = ("id", "run_day", *matching.RECORD_FIELDS)
+    added = spark.createDataFrame([tuple(r.get(f) for f in fields) for r in rows], ", ".join(f"{f} string" for f in fields))
+    found = matching.duplicate_match_model(raw.select(*fields).unionByName(added)).where("id_a = '~b' and id_b = '~c'").collect()
+    assert len(found) == 1 and found[0].score >= matching.LIKELY
