@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kegline.llm import (
-    bpe_lexicon, embedding_dedup, language_id, license_scan, metric_search, near_dedup, packing, quality, secret_scan,
-    url_filter,
+    bpe_lexicon, embedding_dedup, language_id, license_scan, metric_search, near_dedup, packing, quality, ranked_search,
+    secret_scan, url_filter,
 )
+from kegline.llm.stored import stored
 from kegline.session import read_table
 
 END_ID = 2
@@ -112,3 +113,10 @@ def similar_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with its group of near duplicates, by distinct pairs of neighbouring words."""
     return near_dedup.near_duplicates(read_table(spark, tables, "documents"))
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    index = stored(ranked_search.build_index(docs), "index")
+    return ranked_search.search_index(index, read_table(spark, tables, "benchmark"), "item_id")
