@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kegline.llm import (
     bpe_lexicon, embedding_dedup, language_id, license_scan, metric_search, near_dedup, packing, quality, ranked_search,
-    secret_scan, url_filter,
+    secret_scan, suffix_tree, url_filter,
 )
 from kegline.llm.stored import stored
 from kegline.session import read_table
@@ -120,3 +120,10 @@ def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     index = stored(ranked_search.build_index(docs), "index")
     return ranked_search.search_index(index, read_table(spark, tables, "benchmark"), "item_id")
+
+
+def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
+    """The log probability of every document, learned from six sevenths of them."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    out = suffix_tree.score_texts(docs, fold("doc_id", 7) != 2, keep=["doc_id"])
+    return out.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
