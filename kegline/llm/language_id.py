@@ -61,6 +61,8 @@ class LanguageModel:
 
     def predict(self, values: list[bytes]) -> tuple[list[str], np.ndarray]:
         """Best language of each text and its share of the softened scores."""
+        if not self.languages:
+            return [UNKNOWN] * len(values), np.zeros(len(values))
         best, share = [], []
         for at in range(0, len(values), ROWS):
             raw = SHARPNESS * (self.kernel(values[at : at + ROWS]) @ self.weights)
@@ -71,10 +73,13 @@ class LanguageModel:
 
 
 def fit(samples: list[tuple[bytes, str]], landmarks: int = LANDMARKS) -> LanguageModel:
-    """Solve the regressions on labelled texts; the first ``landmarks`` texts of each language are landmarks."""
+    """Solve the regressions on labelled texts; the first ``landmarks`` texts of each language are landmarks.
+
+    Without any text the model knows no language.
+    """
     languages = sorted({lang for _, lang in samples})
     if not languages:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], *[np.zeros((0, 0))] * 3)
     chosen = [t for lang in languages for t in [t for t, own in samples if own == lang][:landmarks]]
     flags = np.zeros((len(chosen), CODES), dtype=np.uint8)
     for row, value in zip(flags, chosen, strict=True):
@@ -116,7 +121,8 @@ def train_language_model(
 def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``lang_pred`` and its ``score`` from 0 to 1, over whole texts.
 
-    Texts that are null or have no letter are ``und`` with score 0. Columns of
+    Texts that are null or have no letter are ``und`` with score 0, and so are all where the
+    model knows no language. Repeated rows get equal results, an empty table gives no rows. Columns of
     these names are replaced; with ``keep`` only those columns come along.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -8,7 +8,7 @@ in order are chained, and a template covered well enough labels the text.
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from collections import deque
 from dataclasses import dataclass, field
 from functools import cache
 
@@ -46,6 +46,10 @@ TEMPLATES = (
     ("Licensed under CC BY-NC 4.0", "cc-by-nc"),
     ("This work is licensed under a Creative Commons Attribution 4.0 International License", "cc-by"),
     ("All rights reserved", "proprietary"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+     "granted, provided that the above copyright notice and this permission notice appear in all copies", "isc"),
+    ("This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+     "2.0 which is available at", "epl"),
 )
 
 
@@ -180,23 +184,20 @@ def chain(passages: list[tuple[int, int, int]], length: int) -> tuple[int, int,
     """The best covered run of passages in template order: ``(words covered, first word, word after the last)``.
 
     Each passage is ``(text start, template start, words)``. The next one of a
-    chain starts later in both, within one template length in the text.
-    Chains are extended greedily, each by the passage to the one whose template
-    place is nearest below, as in patience sorting.
+    chain starts where the one before has ended or later, in the text and in the
+    template, and within one template length in the text. Each passage extends the chain
+    that covers most among those it can follow, which lie in a window of two template lengths.
     """
     best = (0, 0, 0)
-    tails: list[tuple[int, int, int, int]] = []  # template end, covered, first word, text end
+    recent: deque[tuple[int, int, int, int, int]] = deque()  # text start, text end, template end, covered, first word
     for start, place, size in sorted(passages):
-        k = bisect_right(tails, (place, length + 1, 0, 0))
-        covered, first = size, start
-        if k and start - tails[k - 1][3] <= length and start >= tails[k - 1][3]:
-            covered, first = tails[k - 1][1] + size, tails[k - 1][2]
-        entry = (place + size, covered, first, start + size)
-        at = bisect_right(tails, (place + size, 0, 0, 0))
-        if at < len(tails) and tails[at][0] == place + size:
-            tails[at] = entry
-        else:
-            tails.insert(at, entry)
+        while recent and recent[0][0] < start - 2 * length:
+            recent.popleft()
+        covered, first = max(
+            ((c, -f) for _, end, stop, c, f in recent if stop <= place and end <= start <= end + length), default=(0, -start)
+        )
+        covered, first = covered + size, -first
+        recent.append((start, start + size, place + size, covered, first))
         best = max(best, (covered, first, start + size))
     return best
 
@@ -225,18 +226,22 @@ ADDED = (
 )
 
 
-def find_licenses(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def find_licenses(
+    docs: DataFrame, text: str = "text", keep: list[str] | None = None, phrases: tuple[tuple[str, str], ...] = PHRASES,
+    templates: tuple[tuple[str, str], ...] = TEMPLATES,
+) -> DataFrame:
     """``docs`` with the licence phrases, covered template spans and labels of each text.
 
-    Spans count words from 0, the end exclusive. A null text reads as empty:
+    ``phrases`` label a text wherever they occur, ``templates`` where most of their words do; both are pairs
+    of wording and label. Spans count words from 0, the end exclusive. A null text reads as empty:
     no words, no labels, score 0. Repeated rows are scanned each on its own and
-    existing columns of the added names are replaced.
+    existing columns of the added names are replaced. An empty table gives no rows.
     """
     span = pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
     types = {"base_labels": pa.list_(pa.string()), "labels": pa.list_(pa.string()), "spans": pa.list_(span), "score": pa.float64()}
 
     def scan(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        found = [matcher().scan(t) for t in texts(batch.column(text))]
+        found = [matcher(phrases, templates).scan(t) for t in texts(batch.column(text))]
         return {n: pa.array([f[n] for f in found], types.get(n, pa.int64())) for n in found[0]}
 
     return append_columns(docs, scan, ADDED, keep)

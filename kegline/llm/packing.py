@@ -32,7 +32,7 @@ from kegline.session import ensure_checkpoint_dir
 
 CAPACITY = 1024
 DOCS_PER_TASK = 16_384
-CACHED_WORDS = 600_000
+CACHED_WORDS = 200_000
 CLOSING = frozenset(",.;:!?")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 

@@ -101,11 +101,13 @@ def train_quality_model(
 
     ``labels`` has one row per key with 1 for good and 0 for bad; rows with
     nulls are left out. Only keys of the bounded sample are joined with the texts.
+    With labels of one class only, all texts score alike: near 1 if it is the good one, near 0 if not; without labels 0.5.
     """
     marks = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).where("key is not null and label in (0, 1)")
     counts = {r.label: r.n for r in marks.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(counts) < 2:
-        raise ValueError("labels of both classes are needed to learn quality")
+        share = min(max(counts.get(1, 0) / sum(counts.values()), 0.01), 0.99) if counts else 0.5
+        return QualityModel(np.zeros(4 * BUCKETS, dtype=np.float32), float(np.log(share / (1 - share))))
     rate = F.when(F.col("label") == 1, F.lit(per_class / counts[1])).otherwise(F.lit(per_class / counts[0]))
     picked = marks.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < rate * (1 << 20)).distinct()
     found = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(picked), "key")
@@ -118,7 +120,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", keep
     """``docs`` with ``score``, the probability from 0 to 1 that a whole text is good.
 
     Null and empty texts get the score of a text without features, which is
-    the share of good texts learned. A column ``score`` is replaced.
+    the share of good texts learned. A column ``score`` is replaced. Repeated rows
+    get equal scores, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

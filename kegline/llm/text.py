@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from kegline.session import ship_package
 
 SEGMENT = 1 << 20
+#: Rows whose results are held in memory at once.
+ROWS_AT_ONCE = 1000
 _BASE = 0x9E3779B97F4A7C15
 _POWERS: list[np.ndarray] = []
 
@@ -24,7 +26,7 @@ def append_columns(
 ) -> DataFrame:
     """Columns ``keep`` of ``df`` (all by default) and the ``added`` ones that ``function`` computes.
 
-    ``function`` gets each Arrow batch on an executor. ``added`` is a schema in
+    ``function`` gets the rows on an executor, in Arrow batches of at most ``ROWS_AT_ONCE``. ``added`` is a schema in
     DDL form; columns of those names in ``df`` are replaced.
     """
     ship_package(df.sparkSession)
@@ -33,8 +35,9 @@ def append_columns(
     names = [f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(at, ROWS_AT_ONCE)
                 made = function(batch)
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(n) for n in names), *(made[n] for n in new.names)], [*names, *new.names]

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from kegline.llm import language_id, queries
+from kegline.llm import language_id, quality, queries
 from kegline.session import read_table
 
 
@@ -30,6 +31,27 @@ def test_texts_without_letters(spark):
     assert found[1] == found[2] == ("und", 0.0) and found[3][0] == "de"
 
 
+def test_nothing_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "a text", "own"), (1, "a text", "own"), (2, None, None), (3, "", None)], "doc_id int, text string, score string")
+    labels = spark.createDataFrame([(1, 1)], "doc_id int, quality int")
+    model = language_id.train_language_model(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert {(r.lang_pred, r.score) for r in language_id.predict_languages(docs, model).collect()} == {("und", 0.0)}
+    for known, score in ((labels, 0.99), (labels.limit(0), 0.5)):
+        found = quality.score_quality(docs, quality.train_quality_model(docs, known)).collect()
+        assert len(found) == 4 and all(r.score == pytest.approx(score) for r in found)
+    assert quality.score_quality(docs.limit(0), quality.train_quality_model(docs.limit(0), labels)).count() == 0
+
+
+def test_stages_keep_own_columns_and_survive_empty_tables(spark, tables):
+    own = {"lang_pred": "a", "score": "b", "secrets": "c"}
+    docs = read_table(spark, tables, "documents").limit(200).withColumns({k: F.lit(v) for k, v in own.items()})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, tables)
+        assert kept.columns == docs.columns and {tuple(r) for r in kept.select(*own).distinct().collect()} == {tuple(own.values())}
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), tables).count() == 0
+
+
 def test_held_out_quality(spark, tables):
     found = queries.quality_scores(spark, tables).join(read_table(spark, tables, "labels"), "doc_id").where("held_out and quality is not null")
     rows = found.select("quality", "predicted").collect()
