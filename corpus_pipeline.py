@@ -20,17 +20,24 @@ from kegline.session import ensure_checkpoint_dir, read_table
 SHINGLE_WORDS = 5
 
 
+def beside(docs: DataFrame, made: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``step`` makes of ``docs``, whose own columns of the names in ``made`` are set aside meanwhile."""
+    aside = {c: f"own_{c}" for c in docs.columns if c in made}
+    return step(docs.withColumnsRenamed(aside)).select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep texts in a language; texts without letters go. Learns from the documents that name theirs."""
     model = language_id.train_language_model(docs)
-    found = language_id.predict_languages(docs, model)
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
+    return beside(docs, ["lang_pred", "score"], lambda own: language_id.predict_languages(own, model).where(
+        F.col("lang_pred") != language_id.UNKNOWN
+    ))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep texts whose quality score reaches the threshold. Learns from the table ``labels``."""
     model = quality.train_quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, model).where(F.col("score") >= GOOD).select(docs.columns)
+    return beside(docs, ["score"], lambda own: quality.score_quality(own, model).where(F.col("score") >= GOOD))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +48,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret in a text with the name of its kind."""
-    clean = secret_scan.redact(secret_scan.find_secrets(docs))
-    return clean.withColumn("n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))).select(docs.columns)
+    length = F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))
+    return beside(docs, ["secrets"], lambda own: secret_scan.redact(secret_scan.find_secrets(own)).withColumn("n_chars", length))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
