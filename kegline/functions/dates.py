@@ -32,7 +32,8 @@ def batch_day(
 ) -> Column:
     """Batch day ``YYYY-MM-DD`` from the first non-null of several timestamp texts.
 
-    A date-only text (``YYYY-MM-DD``) is returned unchanged. Otherwise
+    A text of ten characters, two of them ``-``, counts as a date already and
+    is returned unchanged, even if it says something else. Otherwise
     the text is parsed as ISO-8601; without an offset it is UTC. With a time
     zone the instant is converted to it, else the written offset is kept. An
     unparsable first candidate, or none, gives ``fallback``.
@@ -40,7 +41,7 @@ def batch_day(
     cols = [F.col(c) if isinstance(c, str) else c for c in candidates]
     first = F.coalesce(*cols).cast("string")
     fallback_col = F.lit(fallback) if isinstance(fallback, str) else fallback
-    date_only = first.rlike(r"^\d{4}-\d{2}-\d{2}$")
+    date_only = (F.length(first) == 10) & (F.length(F.replace(first, F.lit("-"), F.lit(""))) == 8)
 
     day = F.regexp_extract(first, _ISO, 1)
     hm = F.regexp_extract(first, _ISO, 2)

@@ -50,8 +50,10 @@ _FIELD_SET = frozenset(API_FIELDS)
 
 
 _UNPAIRED = re.compile("[\ud800-\udfff]")
-#: Larger totals are no plausible listing; their runs count as invalid.
-MAX_TOTAL = 2**31 - 1
+#: Page numbers are 32-bit integers; runs with a larger total count as invalid.
+MAX_TOTAL = PER_PAGE * (2**31 - 1)
+#: Pages that are listed in one array while a plan is made.
+PLANNED_AT_ONCE = 10_000
 
 
 class _Invalid(ValueError):
@@ -210,10 +212,10 @@ def page_plan(api_meta: DataFrame, per_page: int = PER_PAGE, base: str = API_BAS
     if per_page <= 0:
         raise ValueError(f"per_page must be positive, got {per_page}")
     totals = run_totals(api_meta).where("valid")
-    pages = totals.where(F.col("total") > 0).select(
-        "run_id",
-        F.explode(F.sequence(F.lit(1), planned_pages_count(F.col("total"), per_page))).alias("page"),
-    )
+    planned = totals.where(F.col("total") > 0).select("run_id", planned_pages_count(F.col("total"), per_page).alias("last"))
+    starts = planned.select("run_id", "last", F.explode(F.sequence(F.lit(1), F.col("last"), F.lit(PLANNED_AT_ONCE))).alias("first"))
+    ends = F.least("last", F.col("first").cast("long") + (PLANNED_AT_ONCE - 1)).cast("int")
+    pages = starts.select("run_id", F.explode(F.sequence("first", ends)).alias("page"))
     return pages.select(
         "run_id",
         "page",

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from kegline.sources import api
 
 
@@ -72,3 +74,12 @@ def test_landing_latest_attempt_wins_and_keeps_literal_numbers(spark):
     ]
     scan = api.raw_json_scan(_attempts(spark, rows)).where("fetch_id = 2").collect()[0]
     assert scan.extra_keys == ["brewery_code"] and scan.latitude == "-4.50"
+
+
+def test_plan_of_a_very_large_listing(spark):
+    meta = spark.createDataFrame(
+        [(1, "2026-01-05", '{"total": 3000000001}'), (2, "2026-01-05", '{"total": 900000000000}')], "run_id long, requested_at string, body string"
+    )
+    plan = api.page_plan(meta).groupBy("run_id").agg(F.count("*").alias("n"), F.min("page").alias("low"), F.max("page").alias("high"))
+    assert [tuple(r) for r in plan.collect()] == [(1, 15_000_001, 1, 15_000_001)]
+    assert [r.run_id for r in api.invalid_runs(meta).collect()] == [2]

@@ -82,7 +82,9 @@ def test_batch_day(spark):
         ("2026-11-30T06:47:00-03:00", None, "2026-11-30"),
         ("2026-11-30T23:47:00-03:00", "UTC", "2026-12-01"),
         ("2026-03-03T17:19:00Z", None, "2026-03-03"),
-        ("not-a-date", None, "1900-01-01"),
+        ("not-a-date", None, "not-a-date"),
+        ("2026-1-1-1", "UTC", "1900-01-01"),
+        ("2026/03/03", None, "1900-01-01"),
         ("", "UTC", "1900-01-01"),
     ]
     df = spark.createDataFrame([(a, b) for a, b, _ in rows], "logical_date string, tz string")
