@@ -66,6 +66,11 @@ def batch_day(
     )
 
 
+def utc_day(instant: Column | str) -> Column:
+    """The day ``YYYY-MM-DD`` of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int")).cast("string")
+
+
 def date_partition_keys(day: Column | str) -> tuple[Column, Column, Column]:
     """``(year, MM, DD)`` texts of a ``YYYY-MM-DD`` day."""
     d = F.to_date(F.col(day) if isinstance(day, str) else day, "yyyy-MM-dd")

@@ -170,6 +170,23 @@ def brewery_lifespans(raw: DataFrame) -> DataFrame:
     )
 
 
+def type_transitions(versions: DataFrame) -> DataFrame:
+    """Moves of breweries from one type to another in a type-2 history, with the median days before the move.
+
+    Successive versions of one slugged type form a stay, also across gaps in the
+    listing; a move leads from one stay to the next and lasts from the first day of the one to that of the other.
+    """
+    typed = versions.select("id", "valid_from", slug("brewery_type").alias("to_type")).where(F.col("to_type") != "").distinct()
+    order = Window.partitionBy("id").orderBy("valid_from")
+    starts = typed.withColumn("before", F.lag("to_type").over(order)).where(F.col("before").isNull() | (F.col("before") != F.col("to_type")))
+    moves = starts.select(
+        "id", F.col("before").alias("from_type"), "to_type", F.datediff("valid_from", F.lag("valid_from").over(order)).alias("days")
+    ).where("from_type is not null")
+    return moves.groupBy("from_type", "to_type").agg(
+        F.count("*").alias("moves"), F.count_distinct("id").alias("breweries"), F.median("days").alias("median_days")
+    )
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) for tests.
 
 LIFESPANS_SQL = """
@@ -237,3 +254,12 @@ MASTER_SQL = (
     + ", min(run_day) AS first_run_day, max(run_day) AS last_run_day,"
     " max(run_day) = (SELECT max(run_day) FROM raw_breweries) AS listed FROM raw_breweries GROUP BY id"
 )
+
+TRANSITIONS_SQL = """
+WITH v AS (SELECT DISTINCT id, valid_from, slug(brewery_type) AS t FROM brewery_history WHERE slug(brewery_type) <> ''),
+c AS (SELECT *, lag(t) OVER (PARTITION BY id ORDER BY valid_from) AS p FROM v),
+s AS (SELECT *, lag(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS f FROM c WHERE p IS NULL OR p <> t)
+SELECT p AS from_type, t AS to_type, count(*) AS moves, count(DISTINCT id) AS breweries,
+       median(date_diff('day', CAST(f AS DATE), CAST(valid_from AS DATE))) AS median_days
+FROM s WHERE p IS NOT NULL GROUP BY ALL
+"""

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kegline.functions.dates import utc_day
 from kegline.functions.slug import slug
 from kegline.operators import history
 from kegline.operators.aggregates import group_count, merge_partial_counts, partial_counts_by_part
@@ -512,7 +513,7 @@ def live_extraction_job(spark: SparkSession, total_url: str, pages_url: str, lak
     # Every action on the source fetches again, so its answers are stored first.
     paged_api.fetch_pages(spark, pages_url, total, **options).write.parquet(report.failures)
     pages = spark.read.parquet(report.failures)
-    landed = pages.where(F.col("status") == "ok").select(F.date_format("fetched_at", "yyyy-MM-dd").alias("run_day"), "page", "body")
+    landed = pages.where(F.col("status") == "ok").select(utc_day("fetched_at").alias("run_day"), "page", "body")
     _count_landed(write_raw_pages(landed, root), report)
     paged_api.require_all_pages(pages)
     return report
@@ -526,6 +527,16 @@ def _count_landed(files: DataFrame, report: JobReport) -> None:
     report.rows["records"] = sum(r["records"] for r in days)
 
 
+def quarantine_responses(api_pages: DataFrame, raw_root: str) -> str:
+    """Store every failed response with URL, reason, opening text and whole body in a new table under ``raw_root``; returns its path."""
+    from kegline.sources import api
+
+    # Spark's readers of the raw layer skip folders that begin with an underscore.
+    path = f"{raw_root.rstrip('/')}/_quarantine/{uuid.uuid4().hex}"
+    api.failed_responses(api_pages).write.parquet(path)
+    return path
+
+
 def ingest_raw_job(spark: SparkSession, api_meta: DataFrame, api_pages: DataFrame, raw_root: str) -> JobReport:
     """Land every valid page of the recorded runs into the raw layer.
 
@@ -548,6 +559,10 @@ def ingest_raw_job(spark: SparkSession, api_meta: DataFrame, api_pages: DataFram
     invalid.unionByName(pages, allowMissingColumns=True).write.parquet(report.failures)
     kinds = spark.read.parquet(report.failures).groupBy("failure").agg(F.count(F.lit(1)).alias("n")).orderBy("failure")
     report.warnings += [f"{r['failure']}: {r['n']}, listed in {report.failures}" for r in kinds.collect()]
+    quarantine = quarantine_responses(api_pages, raw_root)
+    failed = spark.read.parquet(quarantine).count()
+    if failed:
+        report.warnings.append(f"failed responses: {failed}, kept in {quarantine}")
     if plan.isEmpty():
         report.warnings.append("no pages to fetch")
     _count_landed(write_raw_pages(api.landed_pages(api_meta, api_pages), raw_root), report)

@@ -9,21 +9,28 @@ lookup tables) and returns a lazy DataFrame. The functions only read; the jobs t
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kegline.functions.dates import CONTEXT_CANDIDATES, batch_day as batch_day_col
 from kegline.functions.text import strip_lower_underscore
-from kegline.operators import aggregates, approx, clusters, dimensions, history, imputation, matching, neighbours, quality, reports
+from kegline.operators import (
+    aggregates, approx, clusters, dimensions, history, imputation, lineage, matching, neighbours, overlap, quality, reports, sites,
+)
 from kegline.operators.dedup import identity_counts
 from kegline.plans import jobs
-from kegline.session import read_table
+from kegline.session import ensure_checkpoint_dir, read_table
 from kegline.sources import api, lake
 from kegline.spec import DIMENSIONS, norm_column
 
 #: Run day of the snapshot in the table ``next_snapshot``.
 NEXT_SNAPSHOT_DAY = "2026-12-28"
 
+log = logging.getLogger(__name__)
+
 
 def _raw(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "raw_breweries")
@@ -373,3 +380,39 @@ def batch_day(spark: SparkSession, tables: str) -> DataFrame:
     """Batch day of each scheduler context."""
     ctx = read_table(spark, tables, "run_contexts")
     return ctx.select("context_id", "dag_id", batch_day_col(list(CONTEXT_CANDIDATES), "tz").alias("run_day"))
+
+
+def _folder(spark: SparkSession, name: str) -> str:
+    """A new folder for a job's tables on shared storage."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def response_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Every failed response with its reason and opening text; the whole bodies are stored in quarantine."""
+    stored = jobs.quarantine_responses(read_table(spark, tables, "api_pages"), _folder(spark, "responses"))
+    return spark.read.parquet(stored).drop("body")
+
+
+def batch_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated breweries that any two batches share, answered from one stored summary per batch."""
+    root = _folder(spark, "summaries")
+    overlap.store_summaries(_silver(spark, tables), root)
+    return overlap.batch_overlap(overlap.read_summaries(spark, root))
+
+
+def record_lineage(spark: SparkSession, tables: str) -> DataFrame:
+    """Every landed record with the record kept for its brewery and the gold count it feeds."""
+    return lineage.record_lineage(_raw(spark, tables))
+
+
+def type_transitions(spark: SparkSession, tables: str) -> DataFrame:
+    """How often, and after how long, breweries move from one type to another."""
+    return history.type_transitions(read_table(spark, tables, "brewery_history"))
+
+
+def partner_sites(spark: SparkSession, tables: str) -> DataFrame:
+    """The brewery site of every partner listing, learned from reviewed pairs; every fifth pair is held out to measure it."""
+    listings, reviewed = read_table(spark, tables, "partner_listings"), read_table(spark, tables, "listing_pairs")
+    found = sites.partner_sites(listings, reviewed.where("pair_id % 5 <> 0")).checkpoint()
+    log.info("partner sites: precision %.3f, recall %.3f on held-out pairs", *sites.agreement(found, reviewed.where("pair_id % 5 = 0")))
+    return found

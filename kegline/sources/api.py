@@ -52,6 +52,8 @@ _FIELD_SET = frozenset(API_FIELDS)
 _UNPAIRED = re.compile("[\ud800-\udfff]")
 #: Page numbers are 32-bit integers; runs with a larger total count as invalid.
 MAX_TOTAL = PER_PAGE * (2**31 - 1)
+#: Characters of a failed response that reports show.
+SHOWN = 200
 #: Pages that are listed in one array while a plan is made.
 PLANNED_AT_ONCE = 10_000
 
@@ -84,7 +86,7 @@ def _whole_characters(text: str) -> str:
     return text if text.isascii() else _UNPAIRED.sub("\ufffd", text)
 
 
-def _parse_array(body) -> list | None:
+def parse_array(body) -> list | None:
     if body is None or not isinstance(body, str):
         return None
     try:
@@ -109,13 +111,13 @@ def _record(element) -> dict:
 @pandas_udf(BooleanType())
 def is_json_array(body: pd.Series) -> pd.Series:
     """True when the text parses as a JSON array (``[]`` included)."""
-    return body.map(lambda b: _parse_array(b) is not None).astype(bool)
+    return body.map(lambda b: parse_array(b) is not None).astype(bool)
 
 
 @pandas_udf(IntegerType())
 def json_array_size(body: pd.Series) -> pd.Series:
     """Elements of a JSON array; NULL for any other text."""
-    parsed = body.map(_parse_array)
+    parsed = body.map(parse_array)
     return parsed.map(lambda a: None if a is None else len(a)).astype("Int32")
 
 
@@ -130,7 +132,7 @@ def page_records(body: pd.Series) -> pd.Series:
     """
 
     def convert(b):
-        arr = _parse_array(b)
+        arr = parse_array(b)
         if arr is None:
             return None
         return [_record(e) for e in arr]
@@ -385,12 +387,17 @@ def raw_json_scan(api_pages: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_bodies(api_pages: DataFrame) -> DataFrame:
-    """Status-200 bodies that are not JSON arrays, with at most 200 characters shown."""
-    ship_package(api_pages.sparkSession)
-    return (
-        api_pages.where((F.col("http_status") == 200) & ~is_json_array("body"))
-        .select("fetch_id", "run_id", "page", "url", F.substring("body", 1, 200).alias("body_head"))
+def failed_responses(api_pages: DataFrame) -> DataFrame:
+    """Every failed attempt with its ``kind``, the opening text or network error as ``detail``, and the whole ``body``.
+
+    ``recovered`` tells whether another attempt of the same run and page succeeded.
+    """
+    outcomes = attempt_outcomes(api_pages)
+    good = outcomes.where("ok").select("run_id", "page", F.lit(True).alias("recovered")).distinct()
+    opening = F.coalesce(F.substring("body", 1, SHOWN), F.lit(""))
+    return outcomes.where(~F.col("ok")).join(good, ["run_id", "page"], "left").select(
+        "fetch_id", "run_id", "page", "url", "kind", F.when(F.col("kind") == "network", F.col("error")).otherwise(opening).alias("detail"),
+        F.coalesce("recovered", F.lit(False)).alias("recovered"), "body",
     )
 
 

@@ -27,9 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from kegline.sources.api import SHOWN, parse_array
+
 SCHEMA = (
     "page int, url string, attempts int, status string, last_failure string, http_status int, body string,"
-    " failures array<string>, fetched_at timestamp"
+    " failures array<string>, fetched_at timestamp, detail string"
 )
 
 
@@ -69,36 +71,38 @@ def classify(status: int | None, body: str | None) -> str | None:
         return "network"
     if status != 200:
         return "http"
-    try:
-        return None if isinstance(json.loads(body), list) else "invalid_json"
-    except (TypeError, ValueError):
-        return "invalid_json"
+    return "invalid_json" if parse_array(body) is None else None
 
 
 def request(url: str, judge, transport: str | None, timeout: float, retries: int, retry_wait: float):
-    """Ask for ``url`` until ``judge`` finds no failure: (failure kinds, last status, body or None)."""
-    fetch, failures, status = load_transport(transport), [], None
+    """Ask for ``url`` until ``judge`` finds no failure.
+
+    Returns the failure kinds, the last status, the body or None, and what the last failure said: the network error or the start of its body.
+    """
+    fetch, failures, status, detail = load_transport(transport), [], None, None
     for attempt in range(retries + 1):
         if attempt and retry_wait > 0:
             time.sleep(retry_wait)
         try:
             status, body = fetch(url, timeout)
-        except (OSError, HTTPException):  # a truncated response is the latter
-            status, body = None, None
+        except (OSError, HTTPException) as error:  # a truncated response is the latter
+            status, body, detail = None, None, str(error)
         kind = judge(status, body)
         if kind is None:
-            return failures, status, body
+            return failures, status, body, detail
         failures.append(kind)
-    return failures, status, None
+        if status is not None:
+            detail = (body or "")[:SHOWN]
+    return failures, status, None, detail
 
 
 def fetch_total(url: str, transport: str | None = None, timeout: float = 30, retries: int = 3, retry_wait: float = 60, **_) -> int:
     """Records the API lists, from its metadata; a total that is not a JSON integer >= 0 fails."""
-    failures, _, body = request(
+    failures, _, body, detail = request(
         url, lambda status, _: "network" if status is None else None if status == 200 else "http", transport, timeout, retries, retry_wait
     )
     if body is None:
-        raise RuntimeError(f"no total from {url} ({failures[-1]})")
+        raise RuntimeError(f"no total from {url} ({failures[-1]}: {detail})")
     content = json.loads(body)
     return valid_total(content.get("total") if isinstance(content, dict) else None)
 
@@ -133,11 +137,11 @@ class PagedApiReader(DataSourceReader):
     def read(self, partition: PageRange):
         for page in range(partition.first, partition.last + 1):
             url = page_url(self.base, page, self.per_page)
-            failures, status, body = request(url, classify, self.transport, self.timeout, self.retries, self.retry_wait)
+            failures, status, body, detail = request(url, classify, self.transport, self.timeout, self.retries, self.retry_wait)
             ok = body is not None
             yield (
                 page, url, len(failures) + ok, "ok" if ok else "failed", failures[-1] if failures else None, status, body,
-                failures, datetime.now(timezone.utc),
+                failures, datetime.now(timezone.utc), detail,
             )
 
 

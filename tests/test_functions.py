@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from kegline.functions.dates import utc_day
 from kegline.functions import batch_day, coerce_numeric, postal_shape, raw_page_path, slug
 from tests.slug_definition import python_slug
 
@@ -100,6 +101,15 @@ def test_batch_day_takes_first_present_candidate(spark):
     assert got == ["2026-07-27", "1900-01-01"]
 
 
+def test_utc_day_in_another_time_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        row = spark.sql("select timestamp'2026-01-05 01:30:00Z' as a, timestamp'2026-01-04 23:59:59Z' as b").select(utc_day("a"), utc_day("b")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert tuple(row) == ("2026-01-05", "2026-01-04")
+
+
 def test_path_parts_and_postal_shape(spark):
     df = spark.createDataFrame([("2025-01-02", 7, "02134-0500"), ("2026-12-28", 1234, " S2S 9J0 ")], "d string, p int, z string")
     got = df.select(raw_page_path("d", "p"), postal_shape("z")).collect()

@@ -23,10 +23,17 @@ def test_pages_resolve_after_retries(spark):
         4: ("failed", 4, "invalid_json"),
         5: ("ok", 1, None),
     }
+    details = {r.page: r.detail for r in pages}
+    assert details == {1: None, 2: "made-up timeout", 3: "unavailable", 4: "<html>gateway</html>", 5: None}
     with pytest.raises(RuntimeError, match="page=4"):
         paged_api.require_all_pages(spark.createDataFrame(pages))
 
 
+def test_bodies_are_judged_as_the_landing_reads_them():
+    assert paged_api.classify(200, '[{"id": NaN}]') == paged_api.classify(200, None) == paged_api.classify(200, "{}") == "invalid_json"
+    assert paged_api.classify(200, "[]") is None
+
+
 def test_invalid_totals_are_rejected():
     for bad in (-1, "8", None, 12.5, True):
         with pytest.raises((ValueError, TypeError)):
