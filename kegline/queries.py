@@ -23,7 +23,7 @@ from kegline.operators import (
 from kegline.operators.dedup import identity_counts
 from kegline.plans import jobs
 from kegline.session import ensure_checkpoint_dir, read_table
-from kegline.sources import api, lake
+from kegline.sources import api, lake, warehouse
 from kegline.spec import DIMENSIONS, norm_column
 
 #: Run day of the snapshot in the table ``next_snapshot``.
@@ -416,3 +416,10 @@ def partner_sites(spark: SparkSession, tables: str) -> DataFrame:
     found = sites.partner_sites(listings, reviewed.where("pair_id % 5 <> 0")).checkpoint()
     log.info("partner sites: precision %.3f, recall %.3f on held-out pairs", *sites.agreement(found, reviewed.where("pair_id % 5 = 0")))
     return found
+
+
+def warehouse_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored silver as a star schema: the facts joined to their dimensions, with surrogate keys."""
+    root = _folder(spark, "warehouse")
+    warehouse.load_batches(_silver(spark, tables), root)
+    return warehouse.read_star(spark, root)
