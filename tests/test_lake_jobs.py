@@ -70,11 +70,12 @@ def test_deduplicate_missing_or_empty_batch_changes_nothing(spark, scratch_dir):
 
 def test_deduplicate_fails_naming_batch_without_city(spark, scratch_dir):
     root = os.path.join(scratch_dir, "silver")
-    spark.createDataFrame([("A", "US", "CA", "micro")], "name string, country string, state string, brewery_type string").write.parquet(
-        os.path.join(root, "batch=b7")
+    placeless = spark.range(25).selectExpr(
+        "concat('Taproom ', id % 9) as name", "'nz' as country", "'otago' as state", "'regional' as brewery_type", "cast(id as string) as phone"
     )
-    with pytest.raises(ContractError, match="b7"):
-        jobs.deduplicate_batch_job(spark, root, "b7")
+    placeless.write.parquet(os.path.join(root, "batch=2031-06-09"))
+    with pytest.raises(ContractError, match="2031-06-09"):
+        jobs.deduplicate_batch_job(spark, root, "2031-06-09")
 
 
 def test_gold_job_from_directory_keys(spark, scratch_dir):
@@ -98,9 +99,10 @@ def test_gold_job_empty_or_missing_gives_empty_table(spark, scratch_dir):
 
 def test_gold_job_fails_without_keys(spark, scratch_dir):
     silver = os.path.join(scratch_dir, "silver")
-    spark.createDataFrame([(1,), (2,), (3,)], "foo bigint").write.parquet(os.path.join(silver, "batch=b"))
-    with pytest.raises(ContractError):
-        jobs.build_gold_job(spark, silver, os.path.join(scratch_dir, "gold"), "b")
+    towns = spark.range(40).selectExpr("'nz' as country", "'otago' as state", "concat('town-', id % 6) as city", "id as visits")
+    towns.write.parquet(os.path.join(silver, "batch=2031-06-02"))
+    with pytest.raises(ContractError, match="brewery_type"):
+        jobs.build_gold_job(spark, silver, os.path.join(scratch_dir, "gold"), "2031-06-02")
 
 
 def _pages(spark, rows):
