@@ -494,13 +494,18 @@ def replay_quarantine_job(spark: SparkSession, lake_root: str) -> JobReport:
     return report
 
 
-def live_extraction_job(spark: SparkSession, total_url: str, pages_url: str, lake_root: str, **options) -> JobReport:
+def live_extraction_job(
+    spark: SparkSession, total_url: str, pages_url: str, lake_root: str, extraction: str | None = None, **options
+) -> JobReport:
     """Ask a live API for its total, fetch every page with retries and land the good ones.
 
-    ``options`` are those of :func:`kegline.sources.paged_api.fetch_pages`. The
+    ``options`` are those of :func:`kegline.sources.paged_api.fetch_missing_pages`. The
     table that ``report.failures`` names logs all requests. ``report.written``
     lists the landed days, the signal for :func:`one_day_job`. A page that
     failed for good fails the run by its URL, after the others have landed.
+
+    ``extraction`` names the run, such as the scheduler's run id. Another call with
+    the same name fetches only what a stopped or failed run still lacks.
     """
     from kegline.sources import paged_api
     from kegline.sources.lake import write_raw_pages
@@ -509,13 +514,12 @@ def live_extraction_job(spark: SparkSession, total_url: str, pages_url: str, lak
     if total == 0:
         return JobReport(warnings=["the API lists no records: no pages to fetch"])
     root = f"{lake_root.rstrip('/')}/raw"
-    report = JobReport(failures=f"{root}/_requests/{uuid.uuid4().hex}")
+    report = JobReport(failures=f"{root}/_requests/{extraction or uuid.uuid4().hex}")
     # Every action on the source fetches again, so its answers are stored first.
-    paged_api.fetch_pages(spark, pages_url, total, **options).write.parquet(report.failures)
-    pages = spark.read.parquet(report.failures)
+    pages = paged_api.fetch_missing_pages(spark, pages_url, total, report.failures, **options)
     landed = pages.where(F.col("status") == "ok").select(utc_day("fetched_at").alias("run_day"), "page", "body")
     _count_landed(write_raw_pages(landed, root), report)
-    paged_api.require_all_pages(pages)
+    paged_api.require_all_pages(pages, report.failures)
     return report
 
 

@@ -1,7 +1,7 @@
 """Fetch a paged JSON API in parallel with a Python data source.
 
 ``spark.read.format("paged_api")`` plans pages ``1 .. ceil(total / per_page)``,
-splits them into at most ``max_partitions`` contiguous ranges (which bounds the
+or those from ``first_page`` to ``last_page``, splits them into at most ``max_partitions`` contiguous ranges (which bounds the
 load on the API), and fetches each range on an executor. Every page is tried
 up to ``1 + retries`` times, ``retry_wait`` seconds apart, and resolves to one
 row: the outcome after retries, the failure kinds of its failed attempts in order
@@ -35,6 +35,11 @@ SCHEMA = (
 )
 
 
+PER_PAGE = 200
+#: Failed URLs that an error message spells out.
+SHOWN_URLS = 20
+
+
 def urllib_transport(url: str, timeout: float) -> tuple[int, str]:
     """GET ``url``; HTTP errors return their status and body."""
     from urllib.error import HTTPError
@@ -117,9 +122,11 @@ class PagedApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.base = options["base_url"]
         self.total = valid_total(int(options["total"]))
-        self.per_page = int(options.get("per_page", 200))
+        self.per_page = int(options.get("per_page", PER_PAGE))
         if self.per_page <= 0:
             raise ValueError(f"per_page must be positive, got {self.per_page}")
+        pages = math.ceil(self.total / self.per_page)
+        self.first, self.last = int(options.get("first_page", 1)), min(pages, int(options.get("last_page", pages)))
         self.max_partitions = max(1, int(options.get("max_partitions", 8)))
         self.timeout = float(options.get("timeout", 30))
         self.retries = int(options.get("retries", 3))
@@ -127,12 +134,11 @@ class PagedApiReader(DataSourceReader):
         self.transport = options.get("transport")
 
     def partitions(self):
-        pages = math.ceil(self.total / self.per_page)
-        if pages == 0:
+        pages = self.last - self.first + 1
+        if pages <= 0:
             return [PageRange(1, 0)]
-        n = min(self.max_partitions, pages)
-        step = math.ceil(pages / n)
-        return [PageRange(first, min(first + step - 1, pages)) for first in range(1, pages + 1, step)]
+        step = math.ceil(pages / min(self.max_partitions, pages))
+        return [PageRange(first, min(first + step - 1, self.last)) for first in range(self.first, self.last + 1, step)]
 
     def read(self, partition: PageRange):
         for page in range(partition.first, partition.last + 1):
@@ -171,9 +177,33 @@ def fetch_pages(spark: SparkSession, base_url: str, total: int, **options) -> Da
     return reader.load()
 
 
-def require_all_pages(pages: DataFrame) -> None:
-    """Fail the run when a page failed, naming every URL and failure kind."""
-    failed = pages.where(F.col("status") == "failed").orderBy("page").select("url", "last_failure").collect()
-    if failed:
-        detail = ", ".join(f"{r['url']} ({r['last_failure']})" for r in failed)
-        raise RuntimeError(f"extraction failed for pages: {detail}")
+def fetch_missing_pages(spark: SparkSession, base_url: str, total: int, log: str, pages_per_step: int = 500, **options) -> DataFrame:
+    """Fetch the pages that the table ``log`` does not hold yet; return one row per page, the good answer where there is one.
+
+    Pages are fetched and added to ``log`` in steps of ``pages_per_step``. After a stop, the next call with the same
+    ``log`` goes on with the first step that lacks a good page.
+    """
+    from kegline.sources.lake import list_children
+
+    pages = math.ceil(valid_total(total) / int(options.get("per_page", PER_PAGE)))
+    complete = {}
+    if list_children(spark, log):
+        good = spark.read.schema(SCHEMA).parquet(log).where(F.col("status") == "ok").select("page").distinct()
+        step = F.floor((F.col("page") - 1) / pages_per_step).alias("step")
+        complete = {r["step"]: r["n"] for r in good.where(F.col("page") <= pages).groupBy(step).agg(F.count("*").alias("n")).collect()}
+    for step, first in enumerate(range(1, pages + 1, pages_per_step)):
+        last = min(first + pages_per_step - 1, pages)
+        if complete.get(step, 0) <= last - first:
+            fetch_pages(spark, base_url, total, first_page=first, last_page=last, **options).write.mode("append").parquet(log)
+    answers = spark.read.schema(SCHEMA).parquet(log).where(F.col("page") <= pages)
+    rank = F.struct(F.col("status") == "ok", "fetched_at")
+    return answers.groupBy("page").agg(F.max_by(F.struct(*answers.columns), rank).alias("answer")).select("answer.*")
+
+
+def require_all_pages(pages: DataFrame, log: str = "") -> None:
+    """Fail the run when a page failed, with the number of failed pages and the first URLs; ``log`` names the table of all."""
+    failed = pages.where(F.col("status") == "failed")
+    first = failed.orderBy("page").select("url", "last_failure").limit(SHOWN_URLS).collect()
+    if first:
+        detail = ", ".join(f"{r['url']} ({r['last_failure']})" for r in first)
+        raise RuntimeError(f"extraction failed for {failed.count()} pages{log and f', all logged in {log}'}: {detail}")

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 
 from kegline.operators.quality import ContractError
 from kegline.plans import jobs
-from kegline.sources import lake
+from kegline.sources import lake, paged_api
 from kegline.spec import API_FIELDS
 
 FAST = {"per_page": 1, "retry_wait": 0, "transport": "tests.fake_api:transport"}
@@ -38,6 +40,31 @@ def test_live_extraction_lands_pages_and_names_failed_urls(spark, scratch_dir):
     assert lake.read_raw_pages(spark, f"{other}/raw").count() == 3
 
 
+def test_stopped_extraction_goes_on_with_missing_pages(spark, scratch_dir):
+    urls, options = _urls(6), {**FAST, "pages_per_step": 2}
+    log = f"{scratch_dir}/raw/_requests/weekly"
+    # The run stopped after its first step of pages 1 and 2.
+    paged_api.fetch_pages(spark, urls[1], 6, last_page=2, **FAST).write.parquet(log)
+    with pytest.raises(RuntimeError, match="for 1 pages.*page=4"):
+        jobs.live_extraction_job(spark, *urls, scratch_dir, extraction="weekly", **options)
+    assert sorted(r.page for r in lake.read_raw_pages(spark, f"{scratch_dir}/raw").collect()) == [1, 2, 3, 5, 6]
+    with pytest.raises(RuntimeError, match="page=4"):
+        jobs.live_extraction_job(spark, *urls, scratch_dir, extraction="weekly", **options)
+    asked = Counter(r.page for r in spark.read.parquet(log).collect())
+    assert asked == {1: 1, 2: 1, 3: 2, 4: 2, 5: 1, 6: 1}  # only the step of page 4 was fetched again
+
+
+def test_failed_landing_leaves_raw_layer_unchanged(spark, scratch_dir):
+    pages = [("2031-05-05", n, "[]") for n in range(1, 9)]
+    schema = "run_day string, page int, body string"
+    lake.write_raw_pages(spark.createDataFrame(pages[:1], schema), scratch_dir)
+    broken = [("2031-05-05", 9, "<html>")]  # made up: not a page
+    with pytest.raises(PySparkException):
+        lake.write_raw_pages(spark.createDataFrame(pages[1:] + broken, schema), scratch_dir)
+    assert [r.page for r in lake.read_raw_pages(spark, scratch_dir).collect()] == [1]
+    assert os.listdir(scratch_dir) == ["year=2031"]
+
+
 def test_one_day_job_leaves_other_batches_alone(spark, scratch_dir):
     body = '[{"name": "Kettle %s", "country": "Chile", "state": "Maule", "city": "Talca", "brewery_type": "nano"}]'
     pages = [("2031-05-05", 1, body % "one"), ("2031-05-12", 1, body % "two")]
