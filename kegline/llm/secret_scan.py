@@ -4,7 +4,8 @@ All rule expressions, with the fewest bytes a match needs, are compiled into
 one minimal automaton. It reads every byte of a batch once, many text pieces side
 by side. Pieces end only at bytes after which the automaton is always back at
 its start, so no match crosses a cut. The few pieces that hold a match are
-then walked with the automata of the single rules to get exact spans.
+then walked with the automata of the single rules to get exact spans. So are
+long stretches without a place to cut.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ PIECE = 256
 #: Tail bytes that the joint automaton counts after a head; more would only multiply its states.
 COUNTED = 6
 BATCH_BYTES = 1 << 23
+#: Once fewer pieces than this are left to read, reading each on its own is faster than side by side.
+FEW = 64
 
 
 @dataclass(frozen=True)
@@ -50,12 +53,30 @@ RULES = (
 )
 
 
+@dataclass(frozen=True)
+class Walk:
+    """An automaton as plain lists, for reading one byte after the other.
+
+    States are multiplied by 256: ``moves[state + byte]`` is the next one.
+    """
+
+    moves: list[int]
+    accepts: list[bool]
+    dead: int
+
+    @classmethod
+    def of(cls, a: Automaton) -> Walk:
+        stuck = [s for s in range(len(a.table)) if not a.accepts[s] and (a.table[s] == s).all()]
+        return cls((a.table << 8).ravel().tolist(), a.accepts.tolist(), stuck[0] << 8 if stuck else -1)
+
+
 @cache
-def compiled(rules: tuple[Rule, ...]) -> tuple[Automaton, tuple[Automaton, ...]]:
-    """The searching automaton of all rules, and one anchored automaton for each."""
+def compiled(rules: tuple[Rule, ...]) -> tuple[Automaton, Walk, tuple[Walk, ...]]:
+    """The searching automaton of all rules in both forms, and one anchored automaton for each rule."""
     needed = [f"{r.head}{r.tail}{{{min(r.least, COUNTED) if r.head else r.least}}}" for r in rules]
     joint = compile_rules([(x, r.fold_case) for x, r in zip(needed, rules, strict=True)], search=True)
-    return joint, tuple(compile_rules([(f"{r.head}{r.tail}+", r.fold_case)], search=False) for r in rules)
+    single = [compile_rules([(f"{r.head}{r.tail}+", r.fold_case)], search=False) for r in rules]
+    return joint, Walk.of(joint), tuple(map(Walk.of, single))
 
 
 def pieces(data: np.ndarray, bounds: np.ndarray, restart: np.ndarray) -> np.ndarray:
@@ -70,51 +91,51 @@ def pieces(data: np.ndarray, bounds: np.ndarray, restart: np.ndarray) -> np.ndar
     return np.unique(bounds)
 
 
-def flagged(data: np.ndarray, cuts: np.ndarray, joint: Automaton) -> np.ndarray:
+def flagged(data: np.ndarray, cuts: np.ndarray, joint: Automaton, walk: Walk) -> np.ndarray:
     """Which pieces between ``cuts`` hold a match, by one pass over all bytes."""
     starts, lengths = cuts[:-1], np.diff(cuts)
     order = np.argsort(-lengths, kind="stable")
     position, remaining = starts[order], lengths[order]
     table = (joint.table << 8).ravel()
     state = np.zeros(len(order), dtype=np.int32)
-    alive = np.searchsorted(-remaining, -np.arange(int(remaining[0]) if len(remaining) else 0), side="left")
+    together = int(remaining[FEW - 1]) if len(remaining) >= FEW else 0
+    alive = np.searchsorted(-remaining, -np.arange(together), side="left")
     for step, n in enumerate(alive.tolist()):
         state[:n] = table.take(state[:n] + data.take(position[:n] + step))
+    moves = walk.moves
+    for k in np.flatnonzero(remaining[:FEW] > together).tolist():
+        at = int(state[k])
+        for byte in data[position[k] + together : position[k] + remaining[k]].tobytes():
+            at = moves[at + byte]
+        state[k] = at
     out = np.zeros(len(order), dtype=bool)
     out[order] = joint.accepts[state >> 8]
     return out
 
 
-def spans(text: bytes, rule: Rule, anchored: Automaton) -> list[tuple[int, int]]:
+def spans(text: bytes, rule: Rule, anchored: Walk) -> list[tuple[int, int]]:
     """Byte spans of one rule in ``text``: leftmost, longest, not overlapping."""
-    table, accepts = anchored.table, anchored.accepts
-    dead = _dead(anchored)
-    found, begin, n = [], 0, len(text)
-    while begin < n:
+    moves, accepts, dead = anchored.moves, anchored.accepts, anchored.dead
+    found, after, n = [], 0, len(text)
+    for begin in range(n):
+        if begin < after or moves[text[begin]] == dead:
+            continue
         state, end, tail = 0, -1, 0
         for at in range(begin, n):
-            state = table[state, text[at]]
+            state = moves[state + text[at]]
             if state == dead:
                 break
-            if accepts[state]:
+            if accepts[state >> 8]:
                 end, tail = at + 1, tail + 1
-        if end < 0:
-            begin += 1
-            continue
         if tail >= rule.least:
             found.append((begin, end))
-        begin = end
+        after = max(after, end)
     return found
 
 
-def _dead(a: Automaton) -> int:
-    stuck = [s for s in range(len(a.table)) if not a.accepts[s] and (a.table[s] == s).all()]
-    return stuck[0] if stuck else -1
-
-
 def scan_texts(values: list[bytes], rules: tuple[Rule, ...] = RULES) -> list[list[tuple[str, int, int]]]:
     """``(kind, start, end)`` of every secret in each text, in code points, by start then rule order."""
-    joint, single = compiled(rules)
+    joint, walk, single = compiled(rules)
     restart = ((joint.table == 0) | joint.accepts[:, None]).all(axis=0)
     out: list[list[tuple[str, int, int]]] = [[] for _ in values]
     at = 0
@@ -126,7 +147,7 @@ def scan_texts(values: list[bytes], rules: tuple[Rule, ...] = RULES) -> list[lis
         data = np.frombuffer(b"".join(values[at:stop]), dtype=np.uint8)
         bounds = np.concatenate([[0], np.cumsum([len(v) for v in values[at:stop]])])
         cuts = pieces(data, bounds, restart)
-        for k in np.flatnonzero(flagged(data, cuts, joint)).tolist():
+        for k in np.flatnonzero(flagged(data, cuts, joint, walk)).tolist():
             row = int(np.searchsorted(bounds, cuts[k], side="right")) - 1
             begin = int(cuts[k] - bounds[row])
             text = values[at + row]
