@@ -2,7 +2,8 @@
 
 Each of several tables cuts space with its own random hyperplanes; vectors on
 the same sides of all of them meet and are compared exactly. A pair that meets
-in several tables counts in the first of them only.
+in several tables counts in the first of them only. The number of hyperplanes grows
+with the table, so that the vectors that meet by chance stay few.
 """
 
 from __future__ import annotations
@@ -17,14 +18,21 @@ from kegline.llm.components import components
 from kegline.llm.text import append_columns
 from kegline.session import ensure_checkpoint_dir
 
-TABLES, BITS = 28, 14
+TABLES = 28
+#: Fewest and most hyperplanes of a table. With the most, two vectors at a cosine of 0.98 still meet in 99.9% of cases.
+BITS = 14, 23
 
 
-def sides(vectors: np.ndarray) -> np.ndarray:
-    """For each vector and table the signs against the table's hyperplanes, as one number."""
-    planes = np.random.default_rng(5).standard_normal((vectors.shape[1], TABLES * BITS))
-    signs = (vectors @ planes > 0).reshape(len(vectors), TABLES, BITS)
-    return (signs * (1 << np.arange(BITS))).sum(axis=2)
+def plane_count(rows: int) -> int:
+    """Hyperplanes for a table of ``rows`` vectors: about one side pattern for each, within ``BITS``."""
+    return min(max(rows.bit_length(), BITS[0]), BITS[1])
+
+
+def sides(vectors: np.ndarray, bits: int) -> np.ndarray:
+    """For each vector and table the signs against the table's ``bits`` hyperplanes, as one number."""
+    planes = np.random.default_rng(5).standard_normal((vectors.shape[1], TABLES * bits))
+    signs = (vectors @ planes > 0).reshape(len(vectors), TABLES, bits)
+    return (signs * (1 << np.arange(bits))).sum(axis=2)
 
 
 def by_cosine(least: float):
@@ -69,7 +77,7 @@ def near_duplicate_vectors(
 
     Vectors of one label are linked from a cosine of ``least`` on. Vectors that are null, empty, zero or hold a null, NaN or
     infinite component, and rows without label or key, have no links. Equal rows count
-    as copies of each other. All usable vectors need one common length.
+    as copies of each other. All usable vectors need one common length. An empty table gives an empty result.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -77,9 +85,11 @@ def near_duplicate_vectors(
     usable = rows.where(sound).select(F.col(key).cast("long").alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector"))
     classes = usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
 
+    bits = plane_count(rows.count())
+
     def place(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         vectors = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1)
-        return {"sides": pa.array(list(sides(vectors.astype(np.float64))), pa.list_(pa.int64()))}
+        return {"sides": pa.array(list(sides(vectors.astype(np.float64), bits)), pa.list_(pa.int64()))}
 
     placed = append_columns(classes, place, "sides array<bigint>").checkpoint()
     members = placed.select("id", "label", F.posexplode("sides").alias("table", "side")).select(

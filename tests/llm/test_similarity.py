@@ -109,3 +109,14 @@ def test_large_groups_are_compared_in_little_memory():
             assert {(s, d) for s, d in zip(found["src"], found["dst"], strict=True) if s != d} == {(k + 1500, k) for k in range(1500)}
             assert set(found.get("n", [1])) == {1}
             assert peak < 60_000_000
+
+
+def test_similar_vectors_still_meet_with_the_most_hyperplanes():
+    random = np.random.default_rng(8)
+    one, other = random.standard_normal((2, 4000, 32))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    bits = embedding_dedup.plane_count(1 << 40)
+    near = embedding_dedup.sides(0.98 * one + np.sqrt(1 - 0.98**2) * other, bits)
+    assert (near == embedding_dedup.sides(one, bits)).any(axis=1).mean() > 0.995
