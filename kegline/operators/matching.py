@@ -17,6 +17,8 @@ a link key: a phone, a website, the slugged name and city, or the slugged
 address and postal code. The ids of a common key are cut into blocks that meet
 in separate tasks, where pairs are scored as they are made. Written out are the
 likely matches, and each id's pair with the smallest id of its key, likely or not.
+Ids whose latest listings say the same are one class: only its smallest id meets
+others, and each further id is paired with it once, so copies cost no pairs among themselves.
 A phone or website may belong to many breweries, so with the name's first word it
 is a key of its own.
 """
@@ -45,6 +47,9 @@ FEATURES = (
 BLOCK_IDS, MOST_BLOCKS = 256, 64
 LIKELY = 0.5
 
+#: Fields in which two listings agree when they say the same.
+CONTENT = ("name_slug", "city", "state", "country", "postal", "address", "phone", "website", "lat", "lon")
+
 
 def record_versions(raw: DataFrame) -> DataFrame:
     """Distinct listings per id with their normalized comparison fields and last day."""
@@ -110,9 +115,8 @@ def pair_features(pairs: DataFrame) -> DataFrame:
     })
 
 
-def training_pairs(raw: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Labelled pairs: same id across snapshots (1) and hash-permuted id pairs (0)."""
-    versions = record_versions(raw)
+def training_pairs(versions: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Labelled pairs of :func:`record_versions`: same id across snapshots (1) and hash-permuted id pairs (0)."""
     latest = latest_versions(versions)
     positives = _pair(versions, latest, lambda a, b: (a["a_id"] == b["b_id"]) & (a["a_last_day"] != b["b_last_day"]))
     positives = positives.withColumn("label", F.lit(1.0))
@@ -138,17 +142,11 @@ def match_score(model: PipelineModel, pairs: DataFrame) -> DataFrame:
     return scored.withColumn("score", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
 
 
-def candidate_pairs(raw: DataFrame) -> DataFrame:
-    """Latest listings of all id pairs that share a link key, smaller id first, once for each key.
-
-    ``star`` marks pairs with the smallest id of the key.
-    """
-    # Stored, so that the listings are reduced once for both sides.
-    ensure_checkpoint_dir(raw.sparkSession)
-    latest = latest_versions(record_versions(raw)).checkpoint()
+def link_keys() -> Column:
+    """The keys under which a listing meets others; NULL where it lacks the fields of a key."""
     word = F.get("name_tokens", F.lit(0))
     phone, website = F.concat(F.lit("p:"), F.col("phone")), F.concat(F.lit("w:"), F.col("website"))
-    keys = F.array(
+    return F.array(
         phone,
         website,
         F.concat(phone, F.lit("|"), word),
@@ -156,7 +154,14 @@ def candidate_pairs(raw: DataFrame) -> DataFrame:
         F.when((F.col("name_slug") != "") & F.col("city").isNotNull(), F.concat_ws("|", F.lit("n"), F.col("name_slug"), F.col("city"))),
         F.when((F.col("address") != "") & F.col("postal").isNotNull(), F.concat_ws("|", F.lit("a"), F.col("address"), F.col("postal"))),
     )
-    members = latest.where("id is not null").withColumn("key", F.explode(keys)).where("key is not null")
+
+
+def candidate_pairs(latest: DataFrame) -> DataFrame:
+    """All pairs of :func:`latest_versions` that share a link key, smaller id first, once for each key.
+
+    ``star`` marks pairs with the smallest id of the key.
+    """
+    members = latest.where("id is not null").withColumn("key", F.explode(link_keys())).where("key is not null")
     sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("anchor")).where("n > 1")
     blocks = F.least(F.ceil(F.col("n") / BLOCK_IDS), F.lit(MOST_BLOCKS)).cast("int")
     placed = members.join(sizes.select("key", "anchor", blocks.alias("blocks")), "key").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
@@ -174,22 +179,42 @@ def candidate_pairs(raw: DataFrame) -> DataFrame:
     return pair_features(pairs.withColumn("star", F.col("id_a") == F.col("a_anchor")))
 
 
+def copy_pairs(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Listings that differ from each other, and a pair for every further id that repeats one of them.
+
+    The smallest id stands for all ids with its content. Listings without a link key are never paired.
+    """
+    linked = latest.where("id is not null").where(F.exists(link_keys(), lambda k: k.isNotNull()))
+    first = linked.groupBy(*CONTENT).agg(F.min_by(F.struct(*latest.columns), "id").alias("first"), F.count("*").alias("n"))
+    same = [F.col(c).eqNullSafe(F.col(f"o_{c}")) for c in CONTENT]
+    repeated = first.where("n > 1").select(F.col("first.id").alias("id_a"), *[F.col(c).alias(f"o_{c}") for c in CONTENT])
+    members = linked.join(repeated, on=same).where(F.col("id") != F.col("id_a"))
+    sides = [F.col(c).alias(f"{side}_{c}") for side in "ab" for c in latest.columns if c != "id"]
+    return first.select("first.*"), pair_features(members.select("id_a", F.col("id").alias("id_b"), *sides))
+
+
 def duplicate_match_model(raw: DataFrame) -> DataFrame:
     """Scored pairs of different ids: ``id_a, id_b, score`` and the evidence.
 
-    Holds every likely match among ids that share a link key, and each id's pair
-    with the smallest id of the key.
+    Holds every likely match among differing listings that share a link key, each one's pair
+    with the smallest id of the key, and one pair for every id that repeats another's listing.
     """
-    model = fit_matcher(training_pairs(raw))
-    scored = match_score(model, candidate_pairs(raw)).where(F.col("star") | (F.col("score") >= LIKELY))
-    return scored.select("id_a", "id_b", "score", *FEATURES).dropDuplicates(["id_a", "id_b"])
+    # Stored, so that listings are reduced and slugged once for training and for both sides of the pairs.
+    ensure_checkpoint_dir(raw.sparkSession)
+    versions = record_versions(raw).checkpoint()
+    model = fit_matcher(training_pairs(versions).select("label", *FEATURES).checkpoint())
+    distinct, copies = copy_pairs(latest_versions(versions).checkpoint())
+    columns = ["id_a", "id_b", "score", *FEATURES]
+    met = match_score(model, candidate_pairs(distinct.checkpoint())).where(F.col("star") | (F.col("score") >= LIKELY))
+    return met.select(columns).dropDuplicates(["id_a", "id_b"]).unionByName(match_score(model, copies).select(columns))
 
 
 def held_out_auc(raw: DataFrame, folds: int = 5) -> float:
     """Area under the ROC curve on training pairs held out by a hash split."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    pairs = training_pairs(raw)
+    ensure_checkpoint_dir(raw.sparkSession)
+    pairs = training_pairs(record_versions(raw).checkpoint())
     fold = F.pmod(F.xxhash64("a_id", "b_id"), F.lit(folds))
     train, test = pairs.where(fold != 0), pairs.where(fold == 0)
     scored = fit_matcher(train).transform(test)

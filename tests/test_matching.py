@@ -9,6 +9,10 @@ import pytest
 from kegline.operators import matching
 
 
+def _candidates(raw):
+    return matching.candidate_pairs(matching.latest_versions(matching.record_versions(raw)))
+
+
 def test_held_out_auc(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     if not os.path.isdir(tables):
@@ -39,7 +43,7 @@ def test_ids_meet_past_an_unlike_first_id_of_their_phone(spark):
     fields = ("id", "run_day", *matching.RECORD_FIELDS)
     rows = [{"id": i, "run_day": "2026-03-02", "name": n, "phone": "555 010 0200"} for i, n in (("a", "Zinc Bar"), ("b", "Amber Ales"), ("c", "Amber Ale Co"))]
     raw = spark.createDataFrame([tuple(r.get(f) for f in fields) for r in rows], ", ".join(f"{f} string" for f in fields))
-    assert {(r.id_a, r.id_b) for r in matching.candidate_pairs(raw).collect()} == {("a", "b"), ("a", "c"), ("b", "c")}
+    assert {(r.id_a, r.id_b) for r in _candidates(raw).collect()} == {("a", "b"), ("a", "c"), ("b", "c")}
 
 
 def test_every_pair_of_a_key_meets_once(spark, monkeypatch):
@@ -49,7 +53,7 @@ def test_every_pair_of_a_key_meets_once(spark, monkeypatch):
     ids = [f"id{k:02d}" for k in range(40)]
     rows = [{"id": i, "run_day": "2026-03-02", "name": "Hop House", "city": "Ostmark"} for i in ids]
     raw = spark.createDataFrame([tuple(r.get(f) for f in fields) for r in rows], ", ".join(f"{f} string" for f in fields))
-    found = [(r.id_a, r.id_b) for r in matching.candidate_pairs(raw).select("id_a", "id_b").collect()]
+    found = [(r.id_a, r.id_b) for r in _candidates(raw).select("id_a", "id_b").collect()]
     assert sorted(found) == [(a, b) for a in ids for b in ids if a < b]
 
 
@@ -63,3 +67,18 @@ def test_likely_matches_need_not_include_the_first_id(spark, data_root):
     added = spark.createDataFrame([tuple(r.get(f) for f in fields) for r in rows], ", ".join(f"{f} string" for f in fields))
     found = matching.duplicate_match_model(raw.select(*fields).unionByName(added)).where("id_a = '~b' and id_b = '~c'").collect()
     assert len(found) == 1 and found[0].score >= matching.LIKELY
+
+
+def test_copies_of_a_listing_are_paired_with_its_first_id_only(spark, data_root):
+    # Made-up listings added to the stored ones: thirty ids with one content, one near match and two bare names.
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "raw_breweries.parquet"))
+    same = {"name": "Hop House", "city": "Ostmark", "state": "S", "country": "C", "run_day": "2026-03-02", "phone": "5550100200"}
+    same |= {"address_1": "1 Rua", "postal_code": "11111"}
+    rows = [same | {"id": f"~c{k:02d}"} for k in range(30)] + [same | {"id": "~d", "name": "Hop Houses"}]
+    rows += [{"id": i, "run_day": "2026-03-02", "name": "Bare"} for i in ("~x", "~y")]
+    fields = ("id", "run_day", *matching.RECORD_FIELDS)
+    added = spark.createDataFrame([tuple(r.get(f) for f in fields) for r in rows], ", ".join(f"{f} string" for f in fields))
+    found = matching.duplicate_match_model(raw.select(*fields).unionByName(added)).where("id_b >= '~'").collect()
+    pairs = sorted((r.id_a, r.id_b) for r in found)
+    assert pairs == [("~c00", f"~c{k:02d}") for k in range(1, 30)] + [("~c00", "~d")]
+    assert all(r.score >= matching.LIKELY for r in found)
