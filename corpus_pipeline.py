@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from kegline.llm import language_id, near_dedup, packing, quality, secret_scan
 from kegline.llm.queries import END_ID, GOOD, tokenizer
+from kegline.llm.stored import stored
 from kegline.session import ensure_checkpoint_dir, read_table
 
 SHINGLE_WORDS = 5
+#: How far from an even guess among the known languages (0) to certainty (1) a text's best language must stand out.
+SURE = 0.1
 
 
 def beside(docs: DataFrame, made: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -27,11 +30,15 @@ def beside(docs: DataFrame, made: list[str], step: Callable[[DataFrame], DataFra
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep texts in a language; texts without letters go. Learns from the documents that name theirs."""
+    """Keep texts in one of the languages that documents name as theirs.
+
+    Texts without letters go, and so do those that resemble no language more than the others,
+    such as other scripts.
+    """
     model = language_id.train_language_model(docs)
-    return beside(docs, ["lang_pred", "score"], lambda own: language_id.predict_languages(own, model).where(
-        F.col("lang_pred") != language_id.UNKNOWN
-    ))
+    even = 1 / max(1, len(model.languages))
+    known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= even + SURE * (1 - even))
+    return beside(docs, ["lang_pred", "score"], lambda own: language_id.predict_languages(own, model).where(known))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +48,16 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares most runs of five words."""
-    found = near_dedup.near_duplicates(docs, words=SHINGLE_WORDS)
-    return docs.join(found.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group that shares most runs of five words: the one with the smallest doc_id.
+
+    Rows are told apart by a number of their own, as a doc_id may repeat or be null.
+    """
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
+    rows = numbered.select("row", "doc.doc_id", "doc.text")
+    groups = near_dedup.near_duplicates(rows, key="row", words=SHINGLE_WORDS).select("row", "component_id")
+    ranked = groups.join(rows.select("row", "doc_id"), "row")
+    first = ranked.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    return numbered.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
