@@ -52,6 +52,25 @@ def test_stages_keep_own_columns_and_survive_empty_tables(spark, tables):
         assert stage(spark, docs.limit(0), tables).count() == 0
 
 
+def test_language_stage_rejects_other_scripts(spark, tables):
+    docs = read_table(spark, tables, "documents")
+    # Made-up texts in scripts that no labelled document has.
+    other = ["Это русский текст о погоде и городе", "这是一个关于天气的中文文本"]
+    added = spark.createDataFrame([(-1 - n, t) for n, t in enumerate(other)], "doc_id long, text string")
+    kept = corpus_pipeline.identify_language(spark, docs.unionByName(added, allowMissingColumns=True), tables)
+    assert kept.where("doc_id < 0").isEmpty()
+    assert kept.count() == docs.where(F.col("text").rlike("[A-Za-z]")).count()
+
+
+def test_near_duplicate_stage_with_repeated_ids(spark, tables):
+    # Made-up texts: two near copies, one of which shares its id with a text of its own; a repeated row; null ids.
+    long = " ".join(f"word{n}" for n in range(200))
+    own, third = long.replace("word", "own"), long.replace("word", "third")
+    rows = [(1, long), (2, f"{long} end"), (2, own), (3, third), (3, third), (None, third), (None, None), (4, ""), (4, "")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), tables)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, long), (2, own), (3, third), (None, None), (4, ""), (4, "")], key=str)
+
+
 def test_held_out_quality(spark, tables):
     found = queries.quality_scores(spark, tables).join(read_table(spark, tables, "labels"), "doc_id").where("held_out and quality is not null")
     rows = found.select("quality", "predicted").collect()
