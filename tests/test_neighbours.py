@@ -40,3 +40,9 @@ def test_date_line_poles_shared_positions_and_lone_ids(spark):
     assert got["w4", "alone"] == (None, None)
     assert [k for k in got if k[0] == "w4"] == [("w4", "alone")]
     assert got["w5", "top"] == ("bottom", pytest.approx(20015.1144, abs=1e-3))
+
+
+def test_a_position_is_looked_for_in_eight_cells(spark):
+    points = spark.createDataFrame([(1, "w", 0.1, 0.2, 0.97), (2, "w", -0.5, 0.5, 0.7)], "point long, batch string, x double, y double, z double")
+    for cell_km in (0.01, 10.0, 50_000.0):
+        assert neighbours.cells_near(points, cell_km).groupBy("point").count().where("count > 8").isEmpty()
