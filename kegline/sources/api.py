@@ -10,14 +10,16 @@ Page bodies are parsed by :func:`page_records`, an Arrow-batched helper around
 Python's ``json`` module. Spark's JSON readers re-render numbers through a
 double (``-4.50`` becomes ``-4.5``), but the raw layer must keep every field
 as the literal text the API sent, so a body is parsed with numbers kept as
-their source text. The helper runs on executors, one Arrow batch of bodies at
-a time, and only over bodies that the plan has already narrowed down.
+their source text. The helper runs on executors, a few bodies at a time, since parsed
+records take many times the memory of their text, and only over bodies that the plan has
+already narrowed down.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -56,6 +58,8 @@ MAX_TOTAL = PER_PAGE * (2**31 - 1)
 SHOWN = 200
 #: Pages that are listed in one array while a plan is made.
 PLANNED_AT_ONCE = 10_000
+#: Characters of page bodies whose records are held in memory together; a longer body is parsed alone.
+PARSED_AT_ONCE = 1 << 21
 
 
 class _Invalid(ValueError):
@@ -121,8 +125,15 @@ def json_array_size(body: pd.Series) -> pd.Series:
     return parsed.map(lambda a: None if a is None else len(a)).astype("Int32")
 
 
+def portions(body: pd.Series) -> Iterator[pd.Series]:
+    """``body`` in consecutive parts of about ``PARSED_AT_ONCE`` characters."""
+    ends = body.map(lambda b: len(b) if isinstance(b, str) else 0).cumsum()
+    for _, part in body.groupby(ends // PARSED_AT_ONCE):
+        yield part
+
+
 @pandas_udf(ArrayType(RECORD_TYPE))
-def page_records(body: pd.Series) -> pd.Series:
+def page_records(bodies: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """Elements of a JSON-array body as records of text; NULL for other bodies.
 
     Each of the 16 API fields is the literal JSON text (a number as written, a
@@ -137,7 +148,9 @@ def page_records(body: pd.Series) -> pd.Series:
             return None
         return [_record(e) for e in arr]
 
-    return body.map(convert)
+    for body in bodies:
+        for part in portions(body):
+            yield part.map(convert)
 
 
 # Keeps Spark from repeating the parse for each filter it derives from its result.

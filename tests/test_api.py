@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from kegline.sources import api
@@ -83,3 +84,11 @@ def test_plan_of_a_very_large_listing(spark):
     plan = api.page_plan(meta).groupBy("run_id").agg(F.count("*").alias("n"), F.min("page").alias("low"), F.max("page").alias("high"))
     assert [tuple(r) for r in plan.collect()] == [(1, 15_000_001, 1, 15_000_001)]
     assert [r.run_id for r in api.invalid_runs(meta).collect()] == [2]
+
+
+def test_large_bodies_are_parsed_a_few_at_a_time():
+    body = "[" + " " * (api.PARSED_AT_ONCE // 4) + "]"
+    bodies = pd.Series([body, None, body * 9, *[body] * 10])
+    parts = list(api.portions(bodies))
+    assert pd.concat(parts).equals(bodies)
+    assert all(len(p) <= 5 for p in parts)
