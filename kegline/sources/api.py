@@ -121,8 +121,12 @@ def is_json_array(body: pd.Series) -> pd.Series:
 @pandas_udf(IntegerType())
 def json_array_size(body: pd.Series) -> pd.Series:
     """Elements of a JSON array; NULL for any other text."""
-    parsed = body.map(parse_array)
-    return parsed.map(lambda a: None if a is None else len(a)).astype("Int32")
+
+    def size(b):
+        arr = parse_array(b)
+        return None if arr is None else len(arr)
+
+    return body.map(size).astype("Int32")
 
 
 def portions(body: pd.Series) -> Iterator[pd.Series]:
