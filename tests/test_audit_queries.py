@@ -97,3 +97,8 @@ def test_many_small_files_need_few_triggers(spark, scratch_dir):
     spark.range(200, 210).write.mode("append").parquet(source)
     incremental.run_available(stream, handle, checkpoint)
     assert sorted(sum(seen, [])) == list(range(210))
+
+
+def test_lineage_shuffles_only_what_it_shows(spark, data_root):
+    plan = queries.record_lineage(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().toString()
+    assert "website_url" not in plan and "kept_page" in plan
