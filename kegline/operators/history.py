@@ -29,11 +29,14 @@ def day_order(raw: DataFrame) -> DataFrame:
 
 
 def id_snapshots(raw: DataFrame) -> DataFrame:
-    """Per run day and id: its content (sorted distinct field tuples) and country slug."""
-    distinct_rows = raw.select("run_day", *API_FIELDS).distinct()
-    return distinct_rows.groupBy("run_day", "id").agg(
-        F.array_sort(F.collect_list(F.struct(*[c for c in API_FIELDS if c != "id"]))).alias("content"),
-        F.min(slug("country")).alias("country"),
+    """Per run day and id: its content (sorted SHA-256 digests of its distinct records) and country slug.
+
+    Contents are only compared, so digests stand for the records and whole records are never shuffled.
+    """
+    record = F.to_json(F.struct(*[c for c in API_FIELDS if c != "id"]), {"ignoreNullFields": "false"})
+    records = raw.select("run_day", "id", F.unhex(F.sha2(record, 256)).alias("record"), slug("country").alias("country"))
+    return records.groupBy("run_day", "id").agg(
+        F.array_sort(F.collect_set("record")).alias("content"), F.min("country").alias("country")
     )
 
 

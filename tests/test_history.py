@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kegline.operators import history
+from kegline.spec import API_FIELDS
 
 
 def test_scd2_merge_snapshot_by_snapshot_equals_full_history(spark, data_root):
@@ -39,3 +40,12 @@ def test_lifespan_gaps(spark):
     raw = spark.createDataFrame(rows, "run_day string, id string")
     got = {r.id: (r.first_run_day, r.last_run_day, r.days_listed, r.gaps) for r in history.brewery_lifespans(raw).collect()}
     assert got == {"a": ("d1", "d4", 3, 1), "b": ("d1", "d4", 2, 1), "c": ("d2", "d3", 2, 0), "x": ("d3", "d3", 1, 0)}
+
+
+def test_snapshots_hold_digests_in_place_of_records(spark):
+    rows = [("d1", "a", "One", "x" * 5000), ("d1", "a", "One", "x" * 5000), ("d1", "a", "Two", None), ("d2", "a", "Two", None)]
+    raw = spark.createDataFrame(rows, "run_day string, id string, name string, street string")
+    raw = raw.withColumns({f: F.lit(None).cast("string") for f in API_FIELDS if f not in raw.columns})
+    found = {r.run_day: r.content for r in history.id_snapshots(raw).collect()}
+    assert [len(d) for d in found["d1"]] == [32, 32] and found["d2"][0] in found["d1"]
+    assert [tuple(r) for r in history.snapshot_diff(raw).collect()] == [("d2", "a", "changed")]
