@@ -84,6 +84,23 @@ def test_partner_sites_on_held_out_pairs(spark, tables):
     assert copies.groupBy(*content).agg(F.count_distinct("site").alias("n")).where("n > 1").isEmpty()
 
 
+def test_listings_of_other_postal_codes_and_sites_do_not_meet(spark):
+    fields = "name string, brewery_type string, address string, city string, state string, country string, postal_code string, phone string, " \
+        "website_url string, description string, latitude double, longitude double"
+    # Made-up listings: 300 sites of one chain name, each with its own postal code, and one of them given in another form.
+    rows = [(k, "Hopfen Haus", None, None, f"{k:03d}dorf", None, None, f"0{1000 + k}", *[None] * 5) for k in range(300)]
+    rows.append((300, "Hopfen Haus", None, None, "Elsewhere", None, None, "1007-22", *[None] * 5))
+    # One large town with the same house number in many streets.
+    rows += [(1000 + k, f"{k:03d} Brewing", None, f"12 {k:03d} Street", "Largetown", None, None, None, *[None] * 5) for k in range(300)]
+    records = sites.comparable(spark.createDataFrame(rows, f"listing_id long, {fields}"))
+    assert records.where("listing_id in (7, 300)").select("postal").distinct().collect() == [("1007",)]
+    keyed = [(r.listing_id, k) for r in records.select("listing_id", sites.meeting_keys().alias("keys")).collect() for k in r["keys"]]
+    groups = defaultdict(set)
+    for listing, key in keyed:
+        groups[key].add(listing)
+    assert {7, 300} in groups.values() and max(map(len, groups.values())) <= 10
+
+
 def test_many_small_files_need_few_triggers(spark, scratch_dir):
     source, checkpoint, seen = f"{scratch_dir}/source", f"{scratch_dir}/checkpoint", []
 
