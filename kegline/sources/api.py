@@ -12,7 +12,7 @@ double (``-4.50`` becomes ``-4.5``), but the raw layer must keep every field
 as the literal text the API sent, so a body is parsed with numbers kept as
 their source text. The helper runs on executors, a few bodies at a time, since parsed
 records take many times the memory of their text, and only over bodies that the plan has
-already narrowed down.
+already narrowed down. Bodies stay in their Arrow batch until their turn comes.
 """
 
 from __future__ import annotations
@@ -22,9 +22,11 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -60,6 +62,8 @@ SHOWN = 200
 PLANNED_AT_ONCE = 10_000
 #: Characters of page bodies whose records are held in memory together; a longer body is parsed alone.
 PARSED_AT_ONCE = 1 << 21
+#: Bodies that leave their Arrow batch together.
+READ_AT_ONCE = 8
 
 
 class _Invalid(ValueError):
@@ -112,21 +116,21 @@ def _record(element) -> dict:
     return out
 
 
-@pandas_udf(BooleanType())
-def is_json_array(body: pd.Series) -> pd.Series:
+@arrow_udf(BooleanType())
+def is_json_array(body: pa.Array) -> pa.Array:
     """True when the text parses as a JSON array (``[]`` included)."""
-    return body.map(lambda b: parse_array(b) is not None).astype(bool)
+    return pa.array((parse_array(b.as_py()) is not None for b in body), pa.bool_())
 
 
-@pandas_udf(IntegerType())
-def json_array_size(body: pd.Series) -> pd.Series:
+@arrow_udf(IntegerType())
+def json_array_size(body: pa.Array) -> pa.Array:
     """Elements of a JSON array; NULL for any other text."""
 
     def size(b):
         arr = parse_array(b)
         return None if arr is None else len(arr)
 
-    return body.map(size).astype("Int32")
+    return pa.array((size(b.as_py()) for b in body), pa.int32())
 
 
 def portions(body: pd.Series) -> Iterator[pd.Series]:
@@ -136,8 +140,8 @@ def portions(body: pd.Series) -> Iterator[pd.Series]:
         yield part
 
 
-@pandas_udf(ArrayType(RECORD_TYPE))
-def page_records(bodies: Iterator[pd.Series]) -> Iterator[pd.Series]:
+@arrow_udf(ArrayType(RECORD_TYPE))
+def page_records(bodies: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Elements of a JSON-array body as records of text; NULL for other bodies.
 
     Each of the 16 API fields is the literal JSON text (a number as written, a
@@ -152,9 +156,11 @@ def page_records(bodies: Iterator[pd.Series]) -> Iterator[pd.Series]:
             return None
         return [_record(e) for e in arr]
 
+    made = to_arrow_type(ArrayType(RECORD_TYPE))
     for body in bodies:
-        for part in portions(body):
-            yield part.map(convert)
+        for at in range(0, len(body), READ_AT_ONCE):
+            for part in portions(body.slice(at, READ_AT_ONCE).to_pandas()):
+                yield pa.array(map(convert, part), made)
 
 
 # Keeps Spark from repeating the parse for each filter it derives from its result.

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
 import pandas as pd
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from kegline.sources import api
@@ -92,3 +95,17 @@ def test_large_bodies_are_parsed_a_few_at_a_time():
     parts = list(api.portions(bodies))
     assert pd.concat(parts).equals(bodies)
     assert all(len(p) <= 5 for p in parts)
+
+
+@pytest.mark.parametrize("parse", ["page_records"])
+def test_bodies_stay_in_their_batch_until_they_are_parsed(parse):
+    count, size = 200, 100_000
+    batch = pa.array(['[{"id": 1}' + " " * size + "]"] * count)
+    function = getattr(api, parse).func
+    tracemalloc.start()
+    parts = function(iter([batch])) if parse == "page_records" else [function(batch)]
+    rows = sum(len(p) for p in parts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == count
+    assert peak < count * size / 5
