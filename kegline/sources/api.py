@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -65,6 +66,11 @@ PARSED_AT_ONCE = 1 << 21
 #: Bodies that leave their Arrow batch together.
 READ_AT_ONCE = 8
 
+KEY_COUNTS = StructType([
+    StructField("objects", LongType()),
+    StructField("keys", ArrayType(StructType([StructField("key_name", StringType()), StructField("present", LongType())]))),
+])
+
 
 class _Invalid(ValueError):
     pass
@@ -133,6 +139,26 @@ def json_array_size(body: pa.Array) -> pa.Array:
     return pa.array((size(b.as_py()) for b in body), pa.int32())
 
 
+@arrow_udf(KEY_COUNTS)
+def key_counts(body: pa.Array) -> pa.Array:
+    """Objects of a JSON array and how many of them have each key; NULL unless all elements are objects."""
+
+    def count(b):
+        arr = parse_array(b)
+        if arr is None or not all(isinstance(e, dict) for e in arr):
+            return None
+        present = Counter()
+        for element in arr:
+            present.update({_whole_characters(k) for k in element})
+        return {"objects": len(arr), "keys": [{"key_name": k, "present": n} for k, n in present.items()]}
+
+    return pa.array((count(b.as_py()) for b in body), to_arrow_type(KEY_COUNTS))
+
+
+# Keeps Spark from repeating the parse for each filter it derives from its result.
+key_counts = key_counts.asNondeterministic()
+
+
 def portions(body: pd.Series) -> Iterator[pd.Series]:
     """``body`` in consecutive parts of about ``PARSED_AT_ONCE`` characters."""
     ends = body.map(lambda b: len(b) if isinstance(b, str) else 0).cumsum()
@@ -466,18 +492,13 @@ def schema_drift_report(api_pages: DataFrame, expected: tuple[str, ...] = API_FI
     """
     ship_package(api_pages.sparkSession)
     ok = api_pages.where(F.col("http_status") == 200).select(
-        F.date_format(F.col("fetched_at").cast("timestamp_ntz"), "yyyy-MM-dd").alias("run_day"),
-        page_records("body").alias("records"),
-    )
-    ok = ok.where(F.col("records").isNotNull() & F.forall("records", lambda r: r["keys"].isNotNull()))
-    objects = ok.select("run_day", F.explode("records").alias("r")).select("run_day", F.col("r.keys").alias("keys"))
-    # Every object also counts under the expected keys it lacks, so these have a row for each object of the day.
-    seen = F.transform(
-        F.array_union("keys", F.array(*map(F.lit, expected))),
-        lambda k: F.struct(k.alias("key_name"), F.array_contains("keys", k).cast("long").alias("present")),
-    )
-    counts = objects.select("run_day", F.explode(seen).alias("k")).groupBy("run_day", "k.key_name").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("k.present").alias("present")
+        F.date_format(F.col("fetched_at").cast("timestamp_ntz"), "yyyy-MM-dd").alias("run_day"), key_counts("body").alias("page")
+    ).where(F.col("page").isNotNull())
+    # Every object also counts under the expected keys, so these have a row each day even where no object has them.
+    seen = F.transform("page.keys", lambda k: F.struct(k["key_name"].alias("key_name"), k["present"].alias("present"), F.lit(0).cast("long").alias("n")))
+    due = [F.struct(F.lit(k).alias("key_name"), F.lit(0).cast("long").alias("present"), F.col("page.objects").alias("n")) for k in expected]
+    counts = ok.select("run_day", F.explode(F.concat(seen, F.array(*due))).alias("k")).groupBy("run_day", "k.key_name").agg(
+        F.sum("k.n").alias("n"), F.sum("k.present").alias("present")
     )
     objects_of_day = F.max("n").over(Window.partitionBy("run_day"))
     out = counts.select(

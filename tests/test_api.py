@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kegline.sources import api
+from kegline.spec import API_FIELDS
 
 
 def _meta(spark, bodies):
@@ -97,7 +98,7 @@ def test_large_bodies_are_parsed_a_few_at_a_time():
     assert all(len(p) <= 5 for p in parts)
 
 
-@pytest.mark.parametrize("parse", ["page_records"])
+@pytest.mark.parametrize("parse", ["page_records", "key_counts"])
 def test_bodies_stay_in_their_batch_until_they_are_parsed(parse):
     count, size = 200, 100_000
     batch = pa.array(['[{"id": 1}' + " " * size + "]"] * count)
@@ -109,3 +110,12 @@ def test_bodies_stay_in_their_batch_until_they_are_parsed(parse):
     tracemalloc.stop()
     assert rows == count
     assert peak < count * size / 5
+
+
+def test_drift_counts_keys_of_pages_that_hold_only_objects(spark):
+    day = dt.datetime(2026, 1, 5, 3, 0)
+    known = ",".join(f'"{f}":null' for f in API_FIELDS)
+    bodies = [f'[{{{known}}},{{{known},"x":1}}]', '[{"x":1},2]', "[]", '{"x":1}', None]
+    rows = [(i, 1, i, 200, 1, "u", day, 200, None, b) for i, b in enumerate(bodies)]
+    drift = api.schema_drift_report(_attempts(spark, rows)).collect()
+    assert [tuple(r) for r in drift] == [("2026-01-05", "x", False, 1, 1)]
