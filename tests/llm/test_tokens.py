@@ -85,3 +85,19 @@ def test_packing_is_complete_and_tight(spark):
         assert ids == [*library.encode(texts[key] or "", add_special_tokens=False).ids, 2]
         assert (own.length[1:] == 1024).all() if len(own) > 1 else True
     assert packing.pack_documents(docs.limit(0), tokenizer("byte_bpe_50k.json"), 2).count() == 0
+
+
+def test_rare_words_are_tokenized_once():
+    class Counted:
+        calls = 0
+
+        def encode_ordinary(self, text):
+            self.calls += 1
+            return [len(text)]
+
+    encoding = Counted()
+    ids = packing.WordIds(encoding, " ")
+    for _ in range(2):
+        before = encoding.calls
+        assert all(ids[f"w{n}"] == (len(f" w{n}")).to_bytes(4, "little") for n in range(300_000))
+    assert encoding.calls == before
